@@ -65,11 +65,9 @@ def _decode_piece(piece: Column, refs: Column) -> Column:
 def decode_references(text: Column) -> Column:
     """Replace character references with their characters; NULL stays NULL."""
     refs = _reference_map()
-    pieces = F.split(text, "&", -1)
-    rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    decoded = F.concat(F.element_at(pieces, 1),
-                       F.array_join(F.transform(rest, lambda p: _decode_piece(p, refs)), ""))
-    return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
+    pieces = F.transform(F.split(text, "&", -1),
+                         lambda p, i: F.when(i == 0, p).otherwise(_decode_piece(p, refs)))
+    return F.when(F.instr(text, "&") > 0, F.array_join(pieces, "")).otherwise(text)
 
 
 def strip_tags(text: Column) -> Column:

@@ -70,6 +70,8 @@ def prepare_graph(spark: SparkSession, pages: DataFrame, links: DataFrame,
     weighted = kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     if distinct_links:
         weighted = weighted.withColumn("w", F.lit(1).cast("bigint"))
+    # Materialized once: every table below derives from it.
+    weighted = weighted.checkpoint(eager=True)
     out = weighted.groupBy("src").agg(F.sum("w").alias("outdeg"))
     n_links = weighted.agg(F.coalesce(F.sum("w"), F.lit(0))).first()[0]
     heavy_limit = max(1, math.ceil(n_links / p))

@@ -30,6 +30,19 @@ def element_pattern(name: str) -> str:
     return rf"(?s)<{name}(?:\s[^>]*)?(?<!/)>(.*?)</{name}\s*>"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan has fewer splits than cores.
+
+    Parsing costs far more than reading, so a dump stored as one small file
+    would otherwise be parsed by a single task.  Large inputs already have
+    enough splits and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def chunk_text(chunk: Column, encoding: str = "ISO-8859-1") -> Column:
     return F.decode(chunk, encoding)
 
@@ -42,12 +55,15 @@ def record_elements(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-
     still yields its records.
     """
     text = F.regexp_replace(chunk_text(F.col("chunk"), encoding), rf"</?{root}(\s[^>]*)?>", "")
-    found = chunks.select(
+    found = spread(chunks).select(
         "seq",
         F.arrays_zip(F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("kind"),
                      F.regexp_extract_all(text, F.lit(_RECORD), 2).alias("attrs"),
                      F.regexp_extract_all(text, F.lit(_RECORD), 3).alias("body")).alias("recs"))
-    return (found.select("seq", F.posexplode("recs").alias("pos", "r"))
+    # posexplode_outer: a plain posexplode makes the optimizer infer a filter on the
+    # parsed array and push it below the spreading shuffle, parsing everything twice.
+    return (found.select("seq", F.posexplode_outer("recs").alias("pos", "r"))
+            .where(F.col("r").isNotNull())
             .select("seq", F.col("pos").cast("int").alias("pos"),
                     F.col("r.kind").alias("kind"), F.col("r.attrs").alias("attrs"),
                     F.col("r.body").alias("body")))
@@ -60,13 +76,8 @@ def _key(attrs: Column) -> Column:
             .when(attrs.rlike(_KEY_SINGLE), decode_references(single)))
 
 
-def _last_text(body: Column, name: str) -> Column:
-    return xml_text(F.try_element_at(F.regexp_extract_all(body, F.lit(element_pattern(name)), 1),
-                                     F.lit(-1)))
-
-
-def _texts(body: Column, name: str) -> Column:
-    return F.transform(F.regexp_extract_all(body, F.lit(element_pattern(name)), 1), xml_text)
+def _all(body: Column, name: str) -> Column:
+    return F.regexp_extract_all(body, F.lit(element_pattern(name)), 1)
 
 
 def parse_records(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-8859-1") -> DataFrame:
@@ -77,19 +88,24 @@ def parse_records(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-88
     ``proceedings``); title, journal and booktitle are the last element of that
     name; ``year`` is the trimmed year text as INT when it is only digits.
     Missing elements are NULL; empty ones stay empty.
+
+    All texts of a record are decoded by one ``transform`` over one array (the
+    four scalar fields, then the names), which keeps the generated code small.
     """
-    elems = record_elements(chunks, root, encoding)
     body = F.col("body")
-    year_text = _last_text(body, "year")
-    return elems.select(
-        "seq", "pos", "kind",
-        _key(F.col("attrs")).alias("pubkey"),
-        _last_text(body, "title").alias("title"),
-        _last_text(body, "journal").alias("journal"),
-        _last_text(body, "booktitle").alias("booktitle"),
+    last = [F.try_element_at(_all(body, name), F.lit(-1)) for name in ("title", "journal", "booktitle", "year")]
+    names = F.when(F.col("kind") == "proceedings", _all(body, "editor")).otherwise(_all(body, "author"))
+    decoded = (record_elements(chunks, root, encoding)
+               .select("seq", "pos", "kind", _key(F.col("attrs")).alias("pubkey"),
+                       F.transform(F.concat(F.array(*last), names), xml_text).alias("texts")))
+    year_text = F.col("texts")[3]
+    return decoded.select(
+        "seq", "pos", "kind", "pubkey",
+        F.col("texts")[0].alias("title"),
+        F.col("texts")[1].alias("journal"),
+        F.col("texts")[2].alias("booktitle"),
         F.when(year_text.rlike(r"^[0-9]+$"), year_text.try_cast("int")).alias("year"),
-        F.when(F.col("kind") == "proceedings", _texts(body, "editor"))
-        .otherwise(_texts(body, "author")).alias("authors"),
+        F.slice("texts", 5, F.greatest(F.size("texts") - 4, F.lit(0))).alias("authors"),
     )
 
 
