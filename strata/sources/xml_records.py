@@ -35,8 +35,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     Parsing costs far more than reading, so a dump stored as one small file
     would otherwise be parsed by a single task.  Large inputs already have
-    enough splits and are left as they are (no shuffle).
+    enough splits and are left as they are (no shuffle), as are streams,
+    whose micro-batches are spread by the source.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
