@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata import ratings
+from strata import rating_model, ratings
 from strata.session import work_dir
 from strata.sinks import write_and_read, write_table
 from strata.sources.tables import table_path
@@ -141,3 +141,28 @@ def labelled_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with their labels set (the input of the label reports)."""
     return ratings.label_ratings(read_ratings(spark, folder)).select(
         *[F.col(f.name) for f in RATING_SCHEMA.fields])
+
+
+def rating_predictor(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Train the rating model on non-holdout documents, keep it, and score with it.
+
+    Returns one row per holdout document and per document without a usable
+    rating: ``rating_id, predicted_rating, holdout``.  The model is saved under
+    ``out/model`` and the scores come from the saved copy.
+    """
+    out = out or work_dir(spark, "rating_predictor")
+    docs = _docs(spark, folder)
+    held = ratings.usable() & rating_model.holdout_rule()
+    rating_model.fit(docs.where(~held)).save(f"{out}/model")
+    model = rating_model.RatingModel.load(spark, f"{out}/model")
+    targets = docs.where(held | ~ratings.usable())
+    return model.predict(targets).select("rating_id", "predicted_rating", held.alias("holdout"))
+
+
+def movie_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each user's ``k`` best unrated films, from the model trained on all documents."""
+    docs = _docs(spark, folder)
+    model = rating_model.fit(docs)
+    titles = docs.groupBy("movie_id").agg(F.min_by("movie_title", "rating_id").alias("movie_title"))
+    return (rating_model.recommend(model, docs, k).join(titles, "movie_id")
+            .select("user_id", "place", "movie_id", "movie_title", "predicted_rating"))
