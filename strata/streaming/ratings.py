@@ -7,9 +7,11 @@ checkpointed with the query).  The counts themselves are streaming aggregates
 kept in the state store and written in update mode; each aggregate combines
 map-side first, so a film holding a tenth of the stream is no hot task.
 
-Daily counts accept documents whose ``rated_at`` lies up to ``late_days``
-before the latest one seen.  A watermark on ``rated_at`` lets the job forget
-ids and days older than that, so their state stays bounded.
+Daily counts accept documents however late they arrive: the state per day is
+one small row, so keeping every day costs little.  Where the input guarantees a
+bound on lateness, ``late_days`` adds a watermark on ``rated_at`` so the job
+forgets ids and days older than that bound; documents later than it would then
+be ignored, so it is off by default.
 """
 
 from __future__ import annotations
@@ -56,27 +58,31 @@ def current_label_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # Daily counts ----------------------------------------------------------------
 
-def daily_rating_writer(docs: DataFrame, out: str, late_days: int = 20) -> DataStreamWriter:
+def daily_rating_writer(docs: DataFrame, out: str, late_days: int | None = None) -> DataStreamWriter:
     """Per UTC day of ``rated_at``: distinct documents and mean usable rating.
 
-    The watermark trails the latest ``rated_at`` by one day more than the
-    accepted lateness, so a document exactly ``late_days`` late still counts.
+    With ``late_days`` the watermark trails the latest ``rated_at`` by one day
+    more than that bound, so a document exactly ``late_days`` late still counts.
     """
-    delay = f"{late_days + 1} days"
-    per_day = (docs.select("rating_id", "rated_at", "rating")
-               .withWatermark("rated_at", delay)
-               .dropDuplicates(["rating_id", "rated_at"])
-               .groupBy(F.window("rated_at", "1 day"))
+    rows = docs.select("rating_id", "rated_at", "rating")
+    if late_days is not None:
+        rows = rows.withWatermark("rated_at", f"{late_days + 1} days")
+        rows = rows.dropDuplicates(["rating_id", "rated_at"])
+        day_key = F.window("rated_at", "1 day")
+        # Windows are aligned to the epoch, i.e. to UTC days, whatever the session zone.
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
+    else:
+        rows = rows.dropDuplicates(["rating_id"])
+        day_key = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int")).alias("day")
+        day = F.col("day")
+    per_day = (rows.groupBy(day_key)
                .agg(F.count(F.lit(1)).alias("ratings"),
                     F.avg(usable_rating()).alias("average_rating"))
-               # Windows are aligned to the epoch, i.e. to UTC days, whatever the session zone.
-               .select(F.date_from_unix_date(
-                           F.floor(F.unix_seconds(F.col("window.start")) / 86400).cast("int")).alias("day"),
-                       "ratings", "average_rating"))
+               .select(day.alias("day"), "ratings", "average_rating"))
     return keyed_updates(per_day, f"{out}/daily_ratings", _checkpoint(out, "daily_ratings"))
 
 
-def update_daily_ratings(docs: DataFrame, out: str, late_days: int = 20) -> None:
+def update_daily_ratings(docs: DataFrame, out: str, late_days: int | None = None) -> None:
     run_available([daily_rating_writer(docs, out, late_days)])
 
 

@@ -115,6 +115,16 @@ def test_daily_ratings_include_late_documents(spark, scratch, cuts):
     assert _rows(got, ["day"]) == _rows(expected, ["day"])
 
 
+def test_daily_ratings_with_a_lateness_bound(spark, scratch):
+    rows = _doc_rows(spark)
+    _feed(spark, rows, DOC_SCHEMA, f"{scratch}/src", [2, 6], lambda d, o: sratings.update_daily_ratings(d, o, late_days=20),
+          f"{scratch}/out")
+    docs = ratings.distinct_rating_documents(spark.createDataFrame(rows, DOC_SCHEMA))
+    expected = docs.groupBy(F.to_date("rated_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg(ratings.usable_rating()).alias("average_rating"))
+    assert _rows(sratings.current_daily_ratings(spark, f"{scratch}/out"), ["day"]) == _rows(expected, ["day"])
+
+
 @pytest.mark.parametrize("cuts", [[], [3, 7]])
 def test_movie_counts_equal_batch(spark, scratch, cuts):
     rows = _doc_rows(spark)
