@@ -14,7 +14,10 @@ Plan, per round:
 
 * Links are pre-aggregated once to ``(src, dst, share = w / outdeg)``.
 * Light sources are hash-partitioned by ``src`` and the rank table by ``id``
-  with the same partition count, so joining them needs no shuffle.
+  with the same partition count, so joining them needs no shuffle.  The
+  preparation and the rounds are planned statically (adaptive execution off
+  for their duration), since a checkpoint of an adaptively planned result
+  forgets its partitioning and every round would shuffle the links again.
 * Heavy sources (more links than an average partition holds) would make one
   partition a straggler; their links are spread evenly instead and joined with
   their ranks by broadcast.  There are at most as many heavy sources as
@@ -34,7 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, static_plans
 
 
 @dataclass
@@ -61,6 +64,12 @@ def prepare_graph(spark: SparkSession, pages: DataFrame, links: DataFrame,
     Links whose source or target is not a page are dropped, so ranks total T.
     With ``distinct_links`` a link repeated between two pages counts once.
     """
+    with static_plans(spark):
+        return _prepare_graph(spark, pages, links, distinct_links, partitions)
+
+
+def _prepare_graph(spark: SparkSession, pages: DataFrame, links: DataFrame,
+                   distinct_links: bool, partitions: int | None) -> RankGraph:
     checkpoint_root(spark)
     p = _partitions(spark, partitions)
     ids = pages.select("id").distinct()
@@ -133,15 +142,16 @@ def run_pagerank(spark: SparkSession, graph: RankGraph, rounds: int = 10,
 
     Returns ``(ranks(id, rank), rounds_run)``.
     """
-    ranks = initial_ranks(graph, total)
-    if graph.n == 0:
-        return ranks.select("id", "rank"), 0
-    mass, _ = round_summary(ranks)
-    done = 0
-    while done < rounds:
-        ranks = step(graph, ranks, mass, damping, total).checkpoint(eager=True)
-        done += 1
-        mass, delta = round_summary(ranks)
-        if tolerance is not None and delta < tolerance:
-            break
+    with static_plans(spark):
+        ranks = initial_ranks(graph, total)
+        if graph.n == 0:
+            return ranks.select("id", "rank"), 0
+        mass, _ = round_summary(ranks)
+        done = 0
+        while done < rounds:
+            ranks = step(graph, ranks, mass, damping, total).checkpoint(eager=True)
+            done += 1
+            mass, delta = round_summary(ranks)
+            if tolerance is not None and delta < tolerance:
+                break
     return ranks.select("id", "rank"), done

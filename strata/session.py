@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +85,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of a block, then restore the previous ones."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def static_plans(spark: SparkSession):
+    """Plan without adaptive execution, so checkpointed tables keep their hash partitioning.
+
+    Adaptive execution plans each stage at run time, and a checkpoint of its
+    result reports no partitioning; iterative jobs that lay out their tables
+    once for shuffle-free joins need the static planner to see that layout.
+    """
+    return settings(spark, {"spark.sql.adaptive.enabled": "false"})
