@@ -113,6 +113,19 @@ def authorship_to_insert(spark: SparkSession, folder: str) -> DataFrame:
                         ["pubkey", "author"])
 
 
+STORED_SCHEMAS = {
+    "articles": "pubkey STRING, title STRING, journal STRING, year INT",
+    "inproceedings": "pubkey STRING, title STRING, booktitle STRING, year INT",
+    "authorship": "pubkey STRING, author STRING",
+}
+
+
+def create_tables(spark: SparkSession, target: str) -> None:
+    """Create the three stored tables under ``target`` as empty tables; existing ones are kept."""
+    for name, schema in STORED_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{target}/{name}")
+
+
 def load_bibliography(spark: SparkSession, chunks: DataFrame, target: str) -> DataFrame:
     """Append a dump's new rows to the stored tables under ``target``.
 
@@ -124,9 +137,12 @@ def load_bibliography(spark: SparkSession, chunks: DataFrame, target: str) -> Da
     stopped after some tables (or part of one table's files) completes the rest
     without duplicates.
 
+    Missing tables are created empty first, so a new target needs no set-up.
+
     Returns ``(table_name, rows_before, rows_added, rows_after)``.
     """
     checkpoint_root(spark)
+    create_tables(spark, target)
     records = parse_records(chunks).checkpoint(eager=True)
     write_table(bib.rejects(records), f"{target}/rejects")
     candidates = {"articles": bib.articles(records), "inproceedings": bib.inproceedings(records),

@@ -210,3 +210,22 @@ def test_duplicates_and_years(spark, odd):
              .groupBy("kind").agg(F.countDistinct("author").alias("n")).collect()}
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_load_into_a_new_target_creates_the_tables(spark, small, scratch):
+    chunks = jobs._chunks(spark, small)
+    result = {r.table_name: r for r in jobs.load_bibliography(spark, chunks, f"{scratch}/new").collect()}
+    assert result["articles"].rows_before == 0
+    assert result["articles"].rows_after == jobs.articles(spark, small).count()
+    assert result["authorship"].rows_after == jobs.authorship(spark, small).count()
+    stored = spark.read.parquet(f"{scratch}/new/inproceedings")
+    assert stored.columns == ["pubkey", "title", "booktitle", "year"]
+    assert stored.exceptAll(jobs.inproceedings(spark, small)).count() == 0
+
+
+def test_result_sink_writes_other_formats(spark, scratch):
+    from strata.sinks import write_table
+    df = spark.createDataFrame([(1, "ä"), (2, None)], "id INT, name STRING")
+    write_table(df, f"{scratch}/json", fmt="json", partitions=1)
+    back = spark.read.schema("id INT, name STRING").json(f"{scratch}/json")
+    assert sorted(back.collect()) == sorted(df.collect())
