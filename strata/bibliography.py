@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.pagerank import prepare_graph, run_pagerank
+from strata.session import checkpoint_root
 from strata.operators.topk import top_k
 
 KEPT_KINDS = ("article", "inproceedings")
@@ -161,3 +162,35 @@ def approx_distinct_authors(spark: SparkSession, pairs: DataFrame, arts: DataFra
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Incoming rows whose key is not stored yet (keys compared exactly)."""
     return incoming.join(stored.select(*keys), keys, "left_anti")
+
+
+def coauthor_components(spark: SparkSession, pairs: DataFrame) -> DataFrame:
+    """Connected groups of authors linked by shared publications.
+
+    Labels spread over the author-publication graph instead of the coauthor
+    graph, so a publication with n authors costs n rows per round, not n^2
+    pairs.  Every author starts with its own name as label; each round a
+    publication takes the smallest label of its authors and each author the
+    smallest label of its publications (both partial-then-final aggregates).
+    The rounds repeat until no label changes, so the result is exact; each
+    round is checkpointed to cut the lineage.
+
+    Columns: ``author``, ``component`` (the smallest author name of the
+    group) and ``authors`` (the group's size).
+    """
+    checkpoint_root(spark)
+    links = pairs.select("pubkey", "author").distinct().checkpoint(eager=True)
+    labels = links.select("author").distinct().select("author", F.col("author").alias("label"))
+    while True:
+        per_pub = (links.join(labels, "author").groupBy("pubkey").agg(F.min("label").alias("label")))
+        spread = links.join(per_pub, "pubkey").groupBy("author").agg(F.min("label").alias("spread"))
+        nxt = (labels.join(spread, "author", "left")
+               .select("author", F.least("label", F.coalesce("spread", "label")).alias("label"),
+                       (F.coalesce("spread", "label") < F.col("label")).alias("changed"))
+               .checkpoint(eager=True))
+        changed = nxt.where("changed").limit(1).count()
+        labels = nxt.select("author", "label")
+        if not changed:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("authors"))
+    return labels.join(sizes, "label").select("author", F.col("label").alias("component"), "authors")

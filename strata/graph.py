@@ -138,3 +138,22 @@ def top_pages(pages: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-ranked pages with their titles; ties by id."""
     joined = ranks.join(pages, "id").select("id", "title", "rank")
     return top_k(joined, [F.col("rank").desc(), F.col("id").asc()], k)
+
+
+def reciprocal_links(pages: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pairs of distinct titled pages that link to each other.
+
+    One row per pair with ``page_a < page_b``: the number of link rows from a
+    to b and from b to a.  Links are first counted per ordered pair, so a page
+    with many links is spread over many tasks; the two directions then meet in
+    one join on the pair.
+    """
+    titled = pages.select("id")
+    pairs = (_pair_counts(edges.where(F.col("src") != F.col("dst")))
+             .join(titled.withColumnRenamed("id", "src"), "src", "left_semi")
+             .join(titled.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+    forward = pairs.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("page_a"), F.col("dst").alias("page_b"), F.col("c").alias("links_ab"))
+    backward = pairs.where(F.col("src") > F.col("dst")).select(
+        F.col("dst").alias("page_a"), F.col("src").alias("page_b"), F.col("c").alias("links_ba"))
+    return forward.join(backward, ["page_a", "page_b"]).select("page_a", "page_b", "links_ab", "links_ba")

@@ -187,3 +187,8 @@ def export_bibliography_jdbc(spark: SparkSession, folder: str, url: str,
     written = [(name, export_jdbc(rows, url, name, properties or {}, STORED_KEYS[name]))
                for name, rows in tables.items()]
     return spark.createDataFrame(written, "table_name STRING, rows_written BIGINT")
+
+
+def coauthor_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of authors who share publications, with group sizes."""
+    return bib.coauthor_components(spark, authorship(spark, folder))

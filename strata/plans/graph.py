@@ -168,3 +168,8 @@ def pagerank_resume(spark: SparkSession, folder: str, state: str | None = None)
 def numbered_line_scan(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of a text file (or files, in path order) from 1."""
     return number_lines(spark, path)
+
+
+def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of titled pages that link to each other, with link counts each way."""
+    return graph.reciprocal_links(_pages(spark, folder), _edges(spark, folder))

@@ -125,3 +125,11 @@ PAGERANK_REPORT_SQL = TOP_PAGES_SQL
 
 LINK_REPORT_SQL = f"""SELECT 'no_outlinks' AS list, * FROM ({NO_OUTLINKS_SQL})
 UNION ALL SELECT 'no_inlinks' AS list, * FROM ({NO_INLINKS_SQL})"""
+
+RECIPROCAL_LINKS_SQL = f"""WITH {_BASE},
+pairs AS (SELECT src, dst, count(*) AS c FROM edges
+          WHERE src <> dst AND src IN (SELECT id FROM pages) AND dst IN (SELECT id FROM pages)
+          GROUP BY src, dst)
+SELECT f.src AS page_a, f.dst AS page_b, f.c AS links_ab, b.c AS links_ba
+FROM pairs f JOIN pairs b ON f.src = b.dst AND f.dst = b.src
+WHERE f.src < f.dst"""

@@ -166,3 +166,8 @@ def movie_recommendations(spark: SparkSession, folder: str, k: int = 10) -> Data
     titles = docs.groupBy("movie_id").agg(F.min_by("movie_title", "rating_id").alias("movie_title"))
     return (rating_model.recommend(model, docs, k).join(titles, "movie_id")
             .select("user_id", "place", "movie_id", "movie_title", "predicted_rating"))
+
+
+def genre_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct documents and mean usable rating per pair of genres set together."""
+    return ratings.genre_pair_counts(_docs(spark, folder))

@@ -121,3 +121,9 @@ f AS (SELECT rating_id, rated_at,
 SELECT rating_id, rated_at,
        CAST(floor((epoch_us(front) - epoch_us(rated_at)) / 1000000) AS BIGINT) AS lateness_seconds
 FROM f WHERE epoch_us(front) - epoch_us(rated_at) > CAST(3600000000 AS BIGINT)"""
+
+GENRE_PAIR_COUNTS_SQL = f"""WITH {_DOCS}, {_GENRE_ROWS}
+SELECT a.genre_name AS genre_a, b.genre_name AS genre_b, count(*) AS ratings,
+       avg(CASE WHEN (a.rating IS NOT NULL AND NOT isnan(a.rating)) THEN a.rating END) AS average_rating
+FROM doc_genres a JOIN doc_genres b ON a.rating_id = b.rating_id AND a.genre_name < b.genre_name
+GROUP BY a.genre_name, b.genre_name"""

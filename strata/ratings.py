@@ -258,3 +258,21 @@ def approx_distinct_raters_by_movie(df: DataFrame, lg_config_k: int = 14) -> Dat
     return (df.groupBy("movie_id")
             .agg(F.round(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)))
                  .cast("bigint").alias("raters")))
+
+
+def genre_pair_counts(docs: DataFrame) -> DataFrame:
+    """Per unordered pair of genre flags set together: documents and mean usable rating.
+
+    Each document's true flags form a sorted array, and the pairs are built
+    from it with array functions, so a document yields its own pairs (at most
+    one per pair of declared genres) without any join.  ``genre_a < genre_b``.
+    """
+    names = genre_names(docs)
+    tags = F.array_sort(F.filter(F.array(*[F.when(flag(g), F.lit(g)) for g in names]),
+                                 lambda x: x.isNotNull()))
+    pairs = F.flatten(F.transform(
+        tags, lambda x, i: F.transform(F.slice(tags, i + 2, F.greatest(F.size(tags) - i - 1, F.lit(0))),
+                                       lambda y: F.struct(x.alias("genre_a"), y.alias("genre_b")))))
+    return (docs.select(F.explode(pairs).alias("p"), usable_rating().alias("r"))
+            .groupBy(F.col("p.genre_a").alias("genre_a"), F.col("p.genre_b").alias("genre_b"))
+            .agg(F.count(F.lit(1)).alias("ratings"), F.avg("r").alias("average_rating")))

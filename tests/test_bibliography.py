@@ -229,3 +229,45 @@ def test_result_sink_writes_other_formats(spark, scratch):
     write_table(df, f"{scratch}/json", fmt="json", partitions=1)
     back = spark.read.schema("id INT, name STRING").json(f"{scratch}/json")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def _components_by_union_find(pairs):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_pub = {}
+    for pub, author in pairs:
+        by_pub.setdefault(pub, []).append(author)
+        find(author)
+    for authors in by_pub.values():
+        for other in authors[1:]:
+            a, b = find(authors[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for a in parent:
+        groups.setdefault(find(a), []).append(a)
+    return {a: (min(g), len(g)) for g in groups.values() for a in g}
+
+
+def test_coauthor_components_equal_union_find(spark):
+    # Made-up authorship pairs: a long chain, a star, a loner and a repeated pair.
+    chain = [(f"p{i}", f"c{i:02d}") for i in range(12)] + [(f"p{i}", f"c{i + 1:02d}") for i in range(12)]
+    star = [("s", "hub"), ("s", "x"), ("s", "y"), ("t", "y"), ("t", "z")]
+    rows = chain + star + [("solo", "alone"), ("s", "x")]
+    got = {r.author: (r.component, r.authors) for r in
+           bib.coauthor_components(spark, spark.createDataFrame(rows, "pubkey STRING, author STRING")).collect()}
+    assert got == _components_by_union_find(rows)
+    assert got["c12"] == ("c00", 13)
+
+
+def test_coauthor_components_on_tables(spark, small):
+    pairs = jobs.authorship(spark, small)
+    got = {r.author: (r.component, r.authors) for r in jobs.coauthor_components(spark, small).collect()}
+    assert got == _components_by_union_find([tuple(r) for r in pairs.select("pubkey", "author").collect()])

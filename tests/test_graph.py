@@ -23,6 +23,7 @@ EXACT = [
     ("untitled_link_targets", graph_sql.UNTITLED_LINK_TARGETS_SQL),
     ("most_linked_pages", graph_sql.MOST_LINKED_PAGES_SQL),
     ("link_report", graph_sql.LINK_REPORT_SQL),
+    ("reciprocal_links", graph_sql.RECIPROCAL_LINKS_SQL),
 ]
 
 RANKED = [

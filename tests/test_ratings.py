@@ -25,6 +25,7 @@ EXACT = [
     ("movie_title_conflicts", sql.MOVIE_TITLE_CONFLICTS_SQL),
     ("user_profile_conflicts", sql.USER_PROFILE_CONFLICTS_SQL),
     ("late_ratings", sql.LATE_RATINGS_SQL),
+    ("genre_pair_counts", sql.GENRE_PAIR_COUNTS_SQL),
 ]
 
 
