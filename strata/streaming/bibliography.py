@@ -1,31 +1,33 @@
 """Streaming ingest of bibliography dump chunks as they arrive.
 
-Chunks arrive in file order and each holds whole records, so every chunk is
-parsed on its own, exactly as in the batch scan.  First-wins across batches
-needs memory of every key already stored: the job groups each micro-batch's
-kept records by ``pubkey`` and keeps, per key, the kinds and authors already
-written in Spark's state store (checkpointed with the query).  For a key seen
-for the first time in a kind, the record with the lowest ``(seq, pos)`` of the
-batch is written; later records of that key never replace it.  Author pairs
-not yet written for the key are added, whichever record names them.
-
-The per-key function sees only one key's records of one micro-batch, so its
-work is bounded by how often a key repeats, not by the size of the dump.
-Keyless records go to a rejects table through a second, stateless query.
+Chunks arrive in file (``seq``) order and each holds whole records, so every
+chunk is parsed on its own, exactly as in the batch scan.  Three queries share
+the source, all planned as built-in streaming operators:
+
+* Publications: a streaming aggregate keeps, per ``(kind, pubkey)``, the
+  record with the lowest ``(seq, pos)`` and the highest ``seq`` seen, in the
+  state store.  In update mode each micro-batch emits the keys it touched; a
+  key is new exactly when its first ``seq`` lies above every ``seq`` of the
+  earlier micro-batches (chunks arrive in order), which a one-row-per-batch
+  progress table records.  Only new keys are appended, so a stored key is
+  never replaced by a later record.
+* Authorship: pairs are deduplicated by the streaming ``dropDuplicates`` on
+  ``(pubkey, author)`` and appended.
+* Rejects: keyless records are appended, with no state.
+
+Each micro-batch writes its own ``batch_id=N`` folders in overwrite mode, so a
+replayed batch replaces its output instead of adding to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata import bibliography as bib
+from strata.sinks import path_exists
 from strata.sources.xml_records import parse_records
 from strata.streaming.runner import BATCH_COLUMN, all_rows, appended, run_available
 
@@ -46,62 +48,53 @@ REJECT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                               T.StructField("year", T.IntegerType()),
                               T.StructField("reason", T.StringType())])
 
-_OUTPUT = ("part STRING, kind STRING, pubkey STRING, title STRING, venue STRING, "
-           "year INT, author STRING")
-_STATE = "kinds ARRAY<STRING>, authors ARRAY<STRING>"
-_COLUMNS = ["part", "kind", "pubkey", "title", "venue", "year", "author"]
-
-
-def _store_new(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows to write for one key in one micro-batch; remembers what was written."""
-    (pubkey,) = key
-    kinds, authors = (set(state.get[0]), set(state.get[1])) if state.exists else (set(), set())
-    rows = pd.concat(list(batches), ignore_index=True)
-    out = []
-    for kind, group in rows.groupby("kind", sort=True):
-        if kind in kinds:
-            continue
-        first = group.sort_values(["seq", "pos"], kind="stable").iloc[0]
-        year = None if pd.isna(first["year"]) else int(first["year"])
-        out.append(("publication", kind, pubkey, first["title"], first["venue"], year, None))
-        kinds.add(kind)
-    named = {a for names in rows["authors"] if names is not None for a in names
-             if a is not None and a != ""}
-    for author in sorted(named - authors):
-        out.append(("authorship", None, pubkey, None, None, None, author))
-    authors |= named
-    state.update((sorted(kinds), sorted(authors)))
-    if out:
-        frame = pd.DataFrame(out, columns=_COLUMNS)
-        frame["year"] = frame["year"].astype("Int32")
-        yield frame
-
-
-def _write_parts(out: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        (df.where(F.col("part") == "publication").select(*PUBLICATION_SCHEMA.fieldNames())
+PROGRESS_SCHEMA = "last_seq BIGINT, batch_id BIGINT"
+
+
+def _seen_before(spark: SparkSession, progress: str, batch_id: int):
+    """Highest ``seq`` consumed by micro-batches before ``batch_id`` (None if none)."""
+    if not path_exists(spark, progress):
+        return None
+    return (spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
+            .where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("last_seq")).first()[0])
+
+
+def _write_new_keys(out: str):
+    progress = f"{out}/_progress"
+
+    def write(firsts: DataFrame, batch_id: int) -> None:
+        spark = firsts.sparkSession
+        firsts = firsts.persist()
+        before = _seen_before(spark, progress, batch_id)
+        new = firsts if before is None else firsts.where(F.col("first.seq") > F.lit(before))
+        (new.select("kind", "pubkey", "first.title", "first.venue", "first.year")
          .write.mode("overwrite").parquet(f"{out}/publications/{BATCH_COLUMN}={batch_id}"))
-        (df.where(F.col("part") == "authorship").select(*AUTHORSHIP_SCHEMA.fieldNames())
-         .write.mode("overwrite").parquet(f"{out}/authorship/{BATCH_COLUMN}={batch_id}"))
-        df.unpersist()
+        (firsts.agg(F.max("last_seq").alias("last_seq"))
+         .write.mode("overwrite").parquet(f"{progress}/{BATCH_COLUMN}={batch_id}"))
+        firsts.unpersist()
     return write
 
 
 def ingest_writers(chunks: DataFrame, out: str) -> list[DataStreamWriter]:
     """Writers for the publication, authorship and rejects tables under ``out``."""
     records = parse_records(chunks.select("seq", "chunk"))
-    kept = bib.kept_records(records).select(
-        "kind", "pubkey", "seq", "pos", "title",
-        F.when(F.col("kind") == "article", F.col("journal")).otherwise(F.col("booktitle")).alias("venue"),
-        "year", "authors")
-    stored = kept.groupBy("pubkey").applyInPandasWithState(
-        _store_new, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-    tables = (stored.writeStream.outputMode("append")
-              .foreachBatch(_write_parts(out))
-              .option("checkpointLocation", f"{out}/_checkpoints/publications"))
+    kept = bib.kept_records(records)
+    firsts = (kept.select("kind", "pubkey", "seq",
+                          F.struct("seq", "pos", "title",
+                                   F.when(F.col("kind") == "article", F.col("journal"))
+                                   .otherwise(F.col("booktitle")).alias("venue"),
+                                   "year").alias("record"))
+              .groupBy("kind", "pubkey")
+              .agg(F.min("record").alias("first"), F.max("seq").alias("last_seq")))
+    publications = (firsts.writeStream.outputMode("update")
+                    .foreachBatch(_write_new_keys(out))
+                    .option("checkpointLocation", f"{out}/_checkpoints/publications"))
+    pairs = (kept.select("pubkey", F.explode("authors").alias("author"))
+             .where(F.col("author") != "")
+             .dropDuplicates(["pubkey", "author"]))
+    authorship = appended(pairs, f"{out}/authorship", f"{out}/_checkpoints/authorship")
     rejects = appended(bib.rejects(records), f"{out}/rejects", f"{out}/_checkpoints/rejects")
-    return [tables, rejects]
+    return [publications, authorship, rejects]
 
 
 def ingest_available(chunks: DataFrame, out: str) -> None:
