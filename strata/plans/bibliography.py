@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata import bibliography as bib
 from strata.session import checkpoint_root, work_dir
-from strata.sinks import write_and_read, write_table
+from strata.sinks import path_exists, write_and_read, write_table
 from strata.sources.tables import read_table
 from strata.sources.xml_records import parse_records, raw_author_texts
 
@@ -126,6 +126,13 @@ def create_tables(spark: SparkSession, target: str) -> None:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{target}/{name}")
 
 
+def _append_new_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+    """Append the rejects whose dump position is not stored yet (a rerun adds none)."""
+    if path_exists(spark, path):
+        rejects = rejects.join(spark.read.parquet(path).select("seq", "pos"), ["seq", "pos"], "left_anti")
+    rejects.write.mode("append").parquet(path)
+
+
 def load_bibliography(spark: SparkSession, chunks: DataFrame, target: str) -> DataFrame:
     """Append a dump's new rows to the stored tables under ``target``.
 
@@ -144,7 +151,7 @@ def load_bibliography(spark: SparkSession, chunks: DataFrame, target: str) -> Da
     checkpoint_root(spark)
     create_tables(spark, target)
     records = parse_records(chunks).checkpoint(eager=True)
-    write_table(bib.rejects(records), f"{target}/rejects")
+    _append_new_rejects(spark, bib.rejects(records), f"{target}/rejects")
     candidates = {"articles": bib.articles(records), "inproceedings": bib.inproceedings(records),
                   "authorship": bib.authorship(records)}
     result = []

@@ -7,6 +7,8 @@ folder, by default a fresh folder under the shared work root.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,26 +135,30 @@ def pagerank_resumable(spark: SparkSession, pages: DataFrame, edges: DataFrame,
                        stop_after: int | None = None) -> DataFrame:
     """PageRank that saves every round under ``state`` and resumes after a stop.
 
-    Round t is written to ``state/round=t`` and only then recorded in
-    ``state/progress``; a stop between the two redoes round t, overwriting it.
-    ``stop_after`` ends this call after that many newly computed rounds (used
-    to exercise resumption).  Returns ``(id, rank, rounds)`` when all rounds are
-    done, else the ranks of the last completed round.
+    Round t is written to a new folder ``state/round=t/attempt=<id>`` and only
+    then recorded, with that folder, in ``state/progress``; a stop between the
+    two redoes round t into another new folder, so nothing written is ever
+    replaced or deleted.  ``stop_after`` ends this call after that many newly
+    computed rounds (used to exercise resumption).  Returns
+    ``(id, rank, rounds)`` when all rounds are done, else the ranks of the last
+    completed round.
     """
     graph_ = prepare_graph(spark, pages.select("id"), edges)
     progress = f"{state}/progress"
-    done = 0
+    done, ranks = 0, initial_ranks(graph_, total)
     if path_exists(spark, progress):
-        done = spark.read.parquet(progress).agg(F.max("round")).first()[0] or 0
-    ranks = (spark.read.parquet(f"{state}/round={done:04d}") if done
-             else initial_ranks(graph_, total))
+        last = (spark.read.schema("round INT, path STRING").parquet(progress)
+                .orderBy(F.col("round").desc()).first())
+        if last is not None:
+            done, ranks = last["round"], spark.read.parquet(last["path"])
     computed = 0
     while done < rounds and (stop_after is None or computed < stop_after):
         mass, _ = round_summary(ranks)
         nxt = step(graph_, ranks, mass, damping, total).drop("prev")
-        path = f"{state}/round={done + 1:04d}"
-        nxt.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(done + 1,)], "round INT").write.mode("append").parquet(progress)
+        path = f"{state}/round={done + 1:04d}/attempt={uuid.uuid4().hex}"
+        nxt.write.parquet(path)
+        spark.createDataFrame([(done + 1, path)], "round INT, path STRING") \
+            .write.mode("append").parquet(progress)
         done += 1
         computed += 1
         ranks = spark.read.parquet(path)

@@ -9,7 +9,6 @@ driver and executors share one machine, gets a private folder when none is set.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -76,15 +75,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's written tables, under the checkpoint root.
+    """A fresh, not yet existing folder name for one run's tables, under the checkpoint root.
 
     ``strata.output.dir`` in the session overrides the root.
     """
     root = spark.conf.get("strata.output.dir", None) or checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager

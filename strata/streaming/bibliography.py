@@ -15,8 +15,8 @@ the source, all planned as built-in streaming operators:
   ``(pubkey, author)`` and appended.
 * Rejects: keyless records are appended, with no state.
 
-Each micro-batch writes its own ``batch_id=N`` folders in overwrite mode, so a
-replayed batch replaces its output instead of adding to it.
+Each micro-batch writes its own ``batch_id=N`` folders once (see
+``strata.streaming.runner.write_batch``), so a replayed batch adds nothing.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from strata import bibliography as bib
-from strata.sinks import path_exists
 from strata.sources.xml_records import parse_records
-from strata.streaming.runner import BATCH_COLUMN, all_rows, appended, run_available
+from strata.streaming.runner import (BATCH_COLUMN, all_rows, all_rows_with_batch, appended,
+                                     run_available, write_batch)
 
 CHUNK_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                              T.StructField("dump", T.StringType()),
@@ -48,14 +48,12 @@ REJECT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                               T.StructField("year", T.IntegerType()),
                               T.StructField("reason", T.StringType())])
 
-PROGRESS_SCHEMA = "last_seq BIGINT, batch_id BIGINT"
+PROGRESS_SCHEMA = T.StructType([T.StructField("last_seq", T.LongType())])
 
 
 def _seen_before(spark: SparkSession, progress: str, batch_id: int):
     """Highest ``seq`` consumed by micro-batches before ``batch_id`` (None if none)."""
-    if not path_exists(spark, progress):
-        return None
-    return (spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
+    return (all_rows_with_batch(spark, progress, PROGRESS_SCHEMA)
             .where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("last_seq")).first()[0])
 
 
@@ -67,10 +65,9 @@ def _write_new_keys(out: str):
         firsts = firsts.persist()
         before = _seen_before(spark, progress, batch_id)
         new = firsts if before is None else firsts.where(F.col("first.seq") > F.lit(before))
-        (new.select("kind", "pubkey", "first.title", "first.venue", "first.year")
-         .write.mode("overwrite").parquet(f"{out}/publications/{BATCH_COLUMN}={batch_id}"))
-        (firsts.agg(F.max("last_seq").alias("last_seq"))
-         .write.mode("overwrite").parquet(f"{progress}/{BATCH_COLUMN}={batch_id}"))
+        write_batch(new.select("kind", "pubkey", "first.title", "first.venue", "first.year"),
+                    f"{out}/publications", batch_id)
+        write_batch(firsts.agg(F.max("last_seq").alias("last_seq")), progress, batch_id)
         firsts.unpersist()
     return write
 

@@ -1,10 +1,13 @@
 """Running streaming jobs and reading the tables they keep current.
 
-Every stateful job writes through ``batch_writer``: micro-batch N writes the
-folder ``<table>/batch_id=N`` in overwrite mode.  The source offsets and the
-operator state are checkpointed by Spark, and a batch replayed after a failure
-reads the same input and replaces its own folder instead of adding to it, so a
-restart neither skips nor repeats input.
+Every stateful job writes through ``write_batch``: micro-batch N writes a new
+folder ``<table>/batch_id=N/attempt=<id>``, and Spark's commit marks it
+complete with ``_SUCCESS``.  The source offsets and the operator state are
+checkpointed by Spark, and a batch replayed after a failure reads the same
+input; if an attempt of that batch already completed, the replay writes
+nothing, and readers take one completed attempt per batch and ignore
+unfinished ones.  So a restart neither skips nor repeats input, and nothing
+already written is ever deleted.
 
 Jobs in update mode write, per micro-batch, the current value of every key the
 batch touched; ``latest_rows`` reads the table as it stands by taking each
@@ -13,6 +16,7 @@ key's row from its highest batch.  Jobs that only ever add rows are read whole.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from strata.sinks import path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -34,10 +37,40 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType | str,
     return reader.parquet(path)
 
 
+def _glob(spark: SparkSession, pattern: str) -> list:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return list(fs.globStatus(hpath) or [])
+
+
+def _completed_attempts(spark: SparkSession, table: str, batch: str = "*") -> list[str]:
+    """One completed attempt folder per micro-batch of ``table`` (the first by name)."""
+    chosen: dict[str, str] = {}
+    for status in _glob(spark, f"{table}/{BATCH_COLUMN}={batch}/attempt=*/_SUCCESS"):
+        attempt = status.getPath().getParent()
+        key, path = attempt.getParent().toString(), attempt.toString()
+        if key not in chosen or path < chosen[key]:
+            chosen[key] = path
+    return sorted(chosen.values())
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows unless an attempt of that batch already completed.
+
+    A replayed batch is still computed in full (into the no-op sink), since the
+    stateful operators of the query commit their state as its tasks finish.
+    """
+    if _completed_attempts(df.sparkSession, table, str(batch_id)):
+        df.write.format("noop").mode("append").save()
+        return
+    df.write.parquet(f"{table}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}")
+
+
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each micro-batch to its own folder, replacing it on replay."""
+    """foreachBatch function writing each micro-batch once (see ``write_batch``)."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        write_batch(df, path, batch_id)
     return write
 
 
@@ -63,10 +96,13 @@ def run_available(writers: list[DataStreamWriter]) -> None:
 
 
 def _read(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], with_batch)
-    return spark.read.schema(with_batch).parquet(table)
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType()),
+                                                     T.StructField("attempt", T.StringType())])
+    attempts = _completed_attempts(spark, table)
+    if not attempts:
+        return spark.createDataFrame([], with_batch).drop("attempt")
+    return (spark.read.schema(with_batch).option("basePath", table).parquet(*attempts)
+            .drop("attempt"))
 
 
 def all_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -74,6 +110,11 @@ def all_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
     return _read(spark, table, schema).drop(BATCH_COLUMN)
 
 
+def all_rows_with_batch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Every row written, with the ``batch_id`` that wrote it."""
+    return _read(spark, table, schema)
+
+
 def latest_rows(spark: SparkSession, table: str, schema: T.StructType,
                 keys: list[str]) -> DataFrame:
     """Each key's row from the latest micro-batch that wrote it.
