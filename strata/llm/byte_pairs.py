@@ -25,7 +25,7 @@ from strata.llm.words import WordTable, slices, strings
 PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Outside these ranges Unicode versions disagree on what a letter is; the tokenizer's own splitter decides there.
-UNSETTLED = regex.compile("[^\x00-՗ -₀₠-ꟍ]")
+UNSETTLED = regex.compile(r"[^\x00-\u0557\u2000-\u2080\u20a0-\ua7cd]")
 NEVER = np.int64(1) << 40
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_pairs, language_id, packing, secret_scan, toxicity
+from strata.llm import (byte_pairs, language_id, nearest_vectors, packing, resharding, secret_scan, similar_texts,
+                        similar_vectors, toxicity)
 from strata.sources.tables import read_table
 
 
@@ -67,3 +68,29 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = language_id.train(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), models).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document: word 5-grams, Jaccard similarity of 0.8."""
+    return similar_texts.similar_texts(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return nearest_vectors.nearest(read_table(spark, folder, "embeddings"), F.pmod("vec_id", F.lit(50)) == 0)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of vectors of one label with a cosine of 0.98 or more; one of each component is kept."""
+    found = similar_vectors.similar_vectors(read_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Documents that were sharded by source, moved to shards of equal bytes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    by_source = F.pmod(F.xxhash64("source"), F.lit(shards))
+    moved = resharding.reshard(docs, by_source, shards)
+    return moved.rows.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

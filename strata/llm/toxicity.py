@@ -31,8 +31,8 @@ EDGE = " "
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
 REPEATED = re.compile(r"(.)\1\1")
 ORNAMENT = re.compile(r"([^\w\s])\1\1+$")
-LAST_LETTER = "ɏ"  # the language model covers Latin letters; others count as one
-OTHER = "￿"
+LAST_LETTER = "\u024f"  # the language model covers Latin letters; others count as one
+OTHER = "\uffff"
 KEEP_SYMBOL, READ_AS_LETTER, DROP_SEPARATOR, SHORTEN, JOIN_LETTERS = -12.0, -0.5, -0.3, -1.0, -0.7
 RARE = -7.0  # log-probability below which a third equal letter looks like a stretched word
 
