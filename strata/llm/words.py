@@ -35,7 +35,7 @@ class WordTable(dict):
         """Make sure that every word of ``texts`` has its result."""
         if len(self) > self.limit:
             self.clear()
-        missing = list(set().union(*texts).difference(self))
+        missing = [word for word in set().union(*texts) if word not in self]
         if missing:
             self.update(zip(missing, self.compute(missing)))
 
