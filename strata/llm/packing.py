@@ -14,6 +14,7 @@ last few, whose lengths are powers of two and which need no padding either.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame
 
 from strata.llm.words import WordTable, slices, split_words
 
+# A word of Latin letters with one mark behind it.
+ENDED = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+[,.]")
 PIECES = ("start long, length long, token_ids binary, doc_tokens long, sequence_id long, "
           "offset long, sequence_tokens long")
 
@@ -77,12 +80,26 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordTable(self._encode)
+        self.words = WordTable(self._encode, 800_000)
         self.end = np.array([end_id], "<u4").tobytes()
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        """Ids of words; one before a comma or full stop is looked up without it, as that is a token of its own."""
+        cores = [w[:-1].lower() if ENDED.fullmatch(w) else w for w in words]
+        wanted = list({c for c in cores if c and c not in self.words})
+        ids = dict(zip(wanted, self._encode_whole(wanted)))
+        marks = dict(zip(",.", self._encode_whole([",", "."])))
+        return [found if c is w else found + marks[w[-1]]
+                for w, c in zip(words, cores) for found in [ids.get(c) or self.words.get(c, b"")]]
+
+    def _encode_whole(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids, owner = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
+        ends = np.searchsorted(owner, np.arange(len(words)), "right") * 4
+        whole = ids.tobytes()
+        return [whole[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, with the end id behind them."""
