@@ -142,22 +142,21 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
     meeting = items.join(shared_buckets(items), "key").where("first is not null").checkpoint()
     few = meeting.count() <= broadcast_rows
-    sets = F.pandas_udf(_sets(n), "key binary, value array<long>")
     chosen = rows.join(F.broadcast(meeting.select("first")) if few else meeting.select("first"), rows["id"] == F.col("first"), "left_semi")
-    values = chosen.select(sets("text").alias("found")).select("found.*")
+    values = chosen.select("text").mapInPandas(_sets(n), "key binary, value array<long>")  # no filter moves below this
     full = values.join(meeting, "key")
     links = link(full, jaccard(threshold)).checkpoint()
     return classes(signed, items.select("key", "first", "copies"), links).withColumnRenamed("id", id_column)
 
 
 def _sets(n: int):
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Keys and n-gram sets of rows ``(text)``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ngrams = NGrams(n)
         for batch in batches:
-            sets = [ngrams(t) for t in batch]
+            sets = [ngrams(t) for t in batch.text]
             yield pd.DataFrame({"key": strings(xxhash.xxh3_128_digest(s.tobytes()) for s in sets),
                                 "value": strings(s.view(np.int64) for s in sets)})
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return run
 
 
