@@ -55,7 +55,8 @@ def authorship(records: DataFrame) -> DataFrame:
 def rejects(records: DataFrame) -> DataFrame:
     """Articles and inproceedings without a usable key."""
     return (records.where(F.col("kind").isin(*KEPT_KINDS) & ~has_key())
-            .select("seq", "pos", "kind", "title", "year", F.lit("missing_key").alias("reason")))
+            .select(*[c for c in records.columns if c == "dump"], "seq", "pos", "kind", "title", "year",
+                    F.lit("missing_key").alias("reason")))
 
 
 def author_name_decode(raw_authors: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Column expressions for text: trimming, id tokens, fixed-offset slices."""
+"""Column expressions for text: trimming and id tokens."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"^\s+|\s+$"
 
 # A page id token: 1 to 18 ASCII digits, leading zeros allowed (fits in BIGINT).
-PAGE_ID_PATTERN = r"^[0-9]{1,18}$"
+PAGE_ID_PATTERN = r"\A[0-9]{1,18}\z"
 
 
 def trim_space(c: Column) -> Column:
@@ -20,8 +20,3 @@ def trim_space(c: Column) -> Column:
 def is_page_id(c: Column) -> Column:
     """True when the token is a valid page id (NULL input gives false)."""
     return F.coalesce(c.rlike(PAGE_ID_PATTERN), F.lit(False))
-
-
-def slice_from(c: Column, offset0: int) -> Column:
-    """Text from a 0-based character offset to the end; NULL or shorter gives ''."""
-    return F.substring(F.coalesce(c, F.lit("")), offset0 + 1, 1 << 30)

@@ -25,8 +25,8 @@ from strata.functions.text import trim_space
 NAMED_REFERENCES = {**{name: chr(cp) for name, cp in name2codepoint.items()}, "apos": "'"}
 
 _NAME = r"^([A-Za-z][A-Za-z0-9]*);"
-_DECIMAL = r"^#([0-9]{1,7});"
-_HEX = r"^#[xX]([0-9A-Fa-f]{1,6});"
+_DECIMAL = r"^#0*([0-9]{1,7});"
+_HEX = r"^#[xX]0*([0-9A-Fa-f]{1,6});"
 _TAG = r"<[^>]*>"
 
 
@@ -56,9 +56,9 @@ def _decode_piece(piece: Column, refs: Column) -> Column:
     return (F.when((name != "") & named.isNotNull(),
                    F.concat(named, F.substring(piece, F.length(name) + 2, 1 << 30)))
             .when((dec != "") & _valid_code_point(dec_cp),
-                  F.concat(code_point_char(dec_cp), F.substring(piece, F.length(dec) + 3, 1 << 30)))
+                  F.concat(code_point_char(dec_cp), F.regexp_replace(piece, _DECIMAL, "")))
             .when((hexa != "") & _valid_code_point(hex_cp),
-                  F.concat(code_point_char(hex_cp), F.substring(piece, F.length(hexa) + 4, 1 << 30)))
+                  F.concat(code_point_char(hex_cp), F.regexp_replace(piece, _HEX, "")))
             .otherwise(F.concat(F.lit("&"), piece)))
 
 

@@ -16,25 +16,27 @@ from pyspark.sql import functions as F
 
 def _range_buckets(df: DataFrame, order_col: str, ranges: int) -> DataFrame:
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
+    cuts = sorted(set(df.approxQuantile(order_col, probs, 0.1 / ranges))) if probs else []
     splits = [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
+    if not cuts:
+        return df.withColumn("_range", F.lit(0.0))
     keyed = df.withColumn("_order_d", F.col(order_col).cast("double"))
     return (Bucketizer(splits=splits, inputCol="_order_d", outputCol="_range")
             .transform(keyed).drop("_order_d"))
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       ranges: int = 64) -> DataFrame:
+                       range_rows: int = 250_000) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows earlier in ``order_col``.
 
     The first row gets NULL.  ``order_col`` must not repeat.  Ranges come from
-    quantiles, so each window holds about ``1 / ranges`` of the rows, and a value
+    quantiles, so each window holds about ``range_rows`` rows, and a value
     of the order column that is converted to double keeps its order (ties of the
     double land in one range).
     """
-    keyed = _range_buckets(df, order_col, ranges)
+    keyed = _range_buckets(df, order_col, max(8, -(-df.count() // range_rows)))
     per_range = keyed.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
-    # At most ``ranges`` rows: a single ordered window over them is cheap.
+    # One row per range: a single ordered window over them is cheap.
     carried = per_range.select(
         "_range",
         F.max("_range_max").over(

@@ -127,9 +127,12 @@ def create_tables(spark: SparkSession, target: str) -> None:
 
 
 def _append_new_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
-    """Append the rejects whose dump position is not stored yet (a rerun adds none)."""
+    """Append the rejects whose dump and position are not stored yet (a rerun adds none)."""
     if path_exists(spark, path):
-        rejects = rejects.join(spark.read.parquet(path).select("seq", "pos"), ["seq", "pos"], "left_anti")
+        stored = spark.read.parquet(path)
+        place = [c for c in ("dump", "seq", "pos") if c in rejects.columns and c in stored.columns]
+        same = [rejects[c].eqNullSafe(stored[c]) for c in place]
+        rejects = rejects.join(stored, same, "left_anti")
     rejects.write.mode("append").parquet(path)
 
 
@@ -137,7 +140,8 @@ def load_bibliography(spark: SparkSession, chunks: DataFrame, target: str) -> Da
     """Append a dump's new rows to the stored tables under ``target``.
 
     ``target`` holds Parquet tables ``articles``, ``inproceedings`` and
-    ``authorship``; keyless records go to ``target/rejects``.  The dump is
+    ``authorship``; keyless records go to ``target/rejects``, told apart by the
+    chunks' ``dump`` where they have one.  The dump is
     parsed once and checkpointed, then each table gets
     ``new rows = dump rows left-anti-joined with the stored keys``.  Because
     that set is recomputed from what is stored, a rerun adds nothing, and a run

@@ -144,11 +144,13 @@ def pagerank_resumable(spark: SparkSession, pages: DataFrame, edges: DataFrame,
     completed round.
     """
     graph_ = prepare_graph(spark, pages.select("id"), edges)
+    if not graph_.n:
+        return spark.createDataFrame([], "id BIGINT, rank DOUBLE, rounds INT")
     progress = f"{state}/progress"
     done, ranks = 0, initial_ranks(graph_, total)
     if path_exists(spark, progress):
         last = (spark.read.schema("round INT, path STRING").parquet(progress)
-                .orderBy(F.col("round").desc()).first())
+                .where(F.col("round") <= rounds).orderBy(F.col("round").desc()).first())
         if last is not None:
             done, ranks = last["round"], spark.read.parquet(last["path"])
     computed = 0

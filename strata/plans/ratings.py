@@ -39,6 +39,10 @@ RATING_SCHEMA = T.StructType([
 
 
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's rating documents; a table without one of the columns is refused."""
+    missing = set(RATING_SCHEMA.names) - set(spark.read.parquet(table_path(folder, "movie_ratings")).columns)
+    if missing:
+        raise ValueError(f"movie_ratings lacks {', '.join(sorted(missing))}")
     return spark.read.schema(RATING_SCHEMA).parquet(table_path(folder, "movie_ratings"))
 
 

@@ -85,13 +85,13 @@ def age_band() -> Column:
 # Classic reports (every stored row counts) ---------------------------------
 
 def count_genre_year(df: DataFrame, genre: str = "Animation", year: str = "1995") -> DataFrame:
-    return (df.where(flag(genre) & F.coalesce(F.col("release_date").contains(year), F.lit(False)))
+    return (df.where(F.col("genre").getField(genre) & F.col("release_date").contains(year))
             .agg(F.count(F.lit(1)).alias("ratings")))
 
 
 def young_repeat_viewers(df: DataFrame, genre: str = "Horror", age_below: int = 15,
                          more_than: int = 1) -> DataFrame:
-    return (df.where((F.col("age") < age_below) & flag(genre))
+    return (df.where((F.col("age") < age_below) & F.col("genre").getField(genre))
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > more_than)
             .select("user_id").orderBy("user_id"))
@@ -104,7 +104,7 @@ def label_counts(labelled: DataFrame) -> DataFrame:
 
 def top_rated_in_genre(df: DataFrame, genre: str = "Adventure", min_count: int = 100,
                        k: int = 20) -> DataFrame:
-    groups = (df.where(flag(genre))
+    groups = (df.where(F.col("genre").getField(genre))
               .groupBy("movie_title")
               .agg(F.count(F.lit(1)).alias("n"), F.avg(usable_rating()).alias("average_rating"))
               .where(F.col("n") >= min_count)

@@ -10,22 +10,12 @@ repeated links and self-links are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import is_page_id, trim_space
 
 
-def read_link_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain adjacency text file as ``(line_no, line)``.
-
-    Line numbers come from ``number_lines``, so they are exact over any split.
-    """
-    from strata.sources.numbered_text import number_lines
-    return number_lines(spark, path).select(
-        "line_no", F.col("title").alias("line"))
-
-
 def _split_lines(lines: DataFrame) -> DataFrame:
     """Per line: whether it has a colon, the trimmed source text and its tokens."""
     line = F.col("line")
@@ -48,11 +38,11 @@ def parse_link_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = _split_lines(lines).where(F.col("has_colon") & is_page_id(F.col("src_text")))
     return (parsed
-            .select("line_no", F.col("src_text").cast("bigint").alias("src"),
+            .select("line_no", F.col("src_text").try_cast("bigint").alias("src"),
                     F.posexplode("tokens").alias("pos", "token"))
             .where(is_page_id(F.col("token")))
             .select("line_no", F.col("pos").cast("int").alias("pos"), "src",
-                    F.col("token").cast("bigint").alias("dst")))
+                    F.col("token").try_cast("bigint").alias("dst")))
 
 
 def sources_with_lines(lines: DataFrame) -> DataFrame:
@@ -64,9 +54,9 @@ def sources_with_lines(lines: DataFrame) -> DataFrame:
     parsed = _split_lines(lines).where(F.col("has_colon") & is_page_id(F.col("src_text")))
     return parsed.select(
         "line_no",
-        F.col("src_text").cast("bigint").alias("src"),
+        F.col("src_text").try_cast("bigint").alias("src"),
         F.transform(F.filter("tokens", lambda t: is_page_id(t)),
-                    lambda t: t.cast("bigint")).alias("dsts"))
+                    lambda t: t.try_cast("bigint")).alias("dsts"))
 
 
 def link_rejects(lines: DataFrame) -> DataFrame:

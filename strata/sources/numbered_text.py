@@ -5,8 +5,8 @@ line is tagged with its split (file path and split start offset) and with
 ``monotonically_increasing_id``, which rises by one per row inside a partition;
 the lines of one split are consecutive rows of one partition.  The per-split
 counts are a small table (one row per split), whose running sum gives each
-split's first line number.  That table is broadcast back, so the numbering
-costs one extra pass over the tagged lines and no shuffle of the lines.
+split's first line number.  Spark broadcasts that table back while it is small,
+so the numbering costs one extra pass over the tagged lines.
 
 The tagged lines are checkpointed once so that the ids used for the counts are
 the ids used for the numbering, even if a task is retried.
@@ -28,7 +28,7 @@ def number_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     checkpoint_root(spark)
     paths = [path] if isinstance(path, str) else list(path)
-    tagged = (spark.read.text(paths, wholetext=False)
+    tagged = (spark.read.option("lineSep", "\n").text(paths)
               .select(F.col("value").alias("title"),
                       F.col("_metadata.file_path").alias("file"),
                       F.col("_metadata.file_block_start").alias("block"),
@@ -41,6 +41,6 @@ def number_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     offsets = splits.select(
         "file", "block", "first_rid",
         F.coalesce(F.sum("n").over(ordered), F.lit(0)).alias("before"))
-    return (tagged.join(F.broadcast(offsets), ["file", "block"])
+    return (tagged.join(offsets, ["file", "block"])
             .select((F.col("before") + (F.col("rid") - F.col("first_rid")) + 1).alias("line_no"),
                     "title"))

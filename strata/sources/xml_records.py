@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 
 from strata.functions.xml_text import decode_references, xml_text
 
-# A record: element name, attributes (not ending in '/'), content up to the matching close tag.
-_RECORD = r"(?s)<([A-Za-z_][A-Za-z0-9_.:-]*)(\s[^>]*)?(?<!/)>(.*?)</\1\s*>"
+# Attributes: quoted values may hold any character, '>' included.
+_ATTRIBUTES = r"""\s(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+"""
+# A record: element name, attributes, and content up to the matching close tag unless it closes itself.
+_RECORD = rf"(?s)<([A-Za-z_][A-Za-z0-9_.:-]*+)({_ATTRIBUTES})?(?:/>|>(.*?)</\1\s*>)"
+_COMMENT = r"(?s)<!--.*?-->"
 _KEY_DOUBLE = r"""(?:^|\s)key\s*=\s*"([^"]*)\""""
 _KEY_SINGLE = r"""(?:^|\s)key\s*=\s*'([^']*)'"""
 
 
 def element_pattern(name: str) -> str:
-    """Content of every ``name`` element (attributes allowed, not self-closing)."""
-    return rf"(?s)<{name}(?:\s[^>]*)?(?<!/)>(.*?)</{name}\s*>"
+    """Content of every ``name`` element; one that closes itself is empty."""
+    return rf"(?s)<{name}(?:{_ATTRIBUTES})?(?:/>|>(.*?)</{name}\s*>)"
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -57,17 +60,19 @@ def record_elements(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-
     element's tags are removed first, so a chunk holding a whole small document
     still yields its records.
     """
-    text = F.regexp_replace(chunk_text(F.col("chunk"), encoding), rf"</?{root}(\s[^>]*)?>", "")
+    text = F.regexp_replace(chunk_text(F.col("chunk"), encoding), _COMMENT, "")
+    text = F.regexp_replace(text, rf"</?{root}(\s[^>]*)?>", "")
+    dump = ["dump"] if "dump" in chunks.columns else []
     found = spread(chunks).select(
-        "seq",
+        *dump, "seq",
         F.arrays_zip(F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("kind"),
                      F.regexp_extract_all(text, F.lit(_RECORD), 2).alias("attrs"),
                      F.regexp_extract_all(text, F.lit(_RECORD), 3).alias("body")).alias("recs"))
     # posexplode_outer: a plain posexplode makes the optimizer infer a filter on the
     # parsed array and push it below the spreading shuffle, parsing everything twice.
-    return (found.select("seq", F.posexplode_outer("recs").alias("pos", "r"))
+    return (found.select(*dump, "seq", F.posexplode_outer("recs").alias("pos", "r"))
             .where(F.col("r").isNotNull())
-            .select("seq", F.col("pos").cast("int").alias("pos"),
+            .select(*dump, "seq", F.col("pos").cast("int").alias("pos"),
                     F.col("r.kind").alias("kind"), F.col("r.attrs").alias("attrs"),
                     F.col("r.body").alias("body")))
 
@@ -89,7 +94,8 @@ def parse_records(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-88
     Columns: ``seq, pos, kind, pubkey, title, journal, booktitle, year, authors``.
     ``authors`` lists author texts in document order (editor texts for
     ``proceedings``); title, journal and booktitle are the last element of that
-    name; ``year`` is the trimmed year text as INT when it is only digits.
+    name; ``year`` is the trimmed year text as INT when it is only digits.  Chunks
+    with a ``dump`` column give records with one, in front.
     Missing elements are NULL; empty ones stay empty.
 
     All texts of a record are decoded by one ``transform`` over one array (the
@@ -98,12 +104,13 @@ def parse_records(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-88
     body = F.col("body")
     last = [F.try_element_at(_all(body, name), F.lit(-1)) for name in ("title", "journal", "booktitle", "year")]
     names = F.when(F.col("kind") == "proceedings", _all(body, "editor")).otherwise(_all(body, "author"))
+    dump = ["dump"] if "dump" in chunks.columns else []
     decoded = (record_elements(chunks, root, encoding)
-               .select("seq", "pos", "kind", _key(F.col("attrs")).alias("pubkey"),
+               .select(*dump, "seq", "pos", "kind", _key(F.col("attrs")).alias("pubkey"),
                        F.transform(F.concat(F.array(*last), names), xml_text).alias("texts")))
     year_text = F.col("texts")[3]
     return decoded.select(
-        "seq", "pos", "kind", "pubkey",
+        *dump, "seq", "pos", "kind", "pubkey",
         F.col("texts")[0].alias("title"),
         F.col("texts")[1].alias("journal"),
         F.col("texts")[2].alias("booktitle"),

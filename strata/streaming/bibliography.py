@@ -1,16 +1,13 @@
 """Streaming ingest of bibliography dump chunks as they arrive.
 
-Chunks arrive in file (``seq``) order and each holds whole records, so every
-chunk is parsed on its own, exactly as in the batch scan.  Three queries share
+Each chunk holds whole records, so every chunk is parsed on its own, exactly as in the batch scan.  Three queries share
 the source, all planned as built-in streaming operators:
 
 * Publications: a streaming aggregate keeps, per ``(kind, pubkey)``, the
-  record with the lowest ``(seq, pos)`` and the highest ``seq`` seen, in the
-  state store.  In update mode each micro-batch emits the keys it touched; a
-  key is new exactly when its first ``seq`` lies above every ``seq`` of the
-  earlier micro-batches (chunks arrive in order), which a one-row-per-batch
-  progress table records.  Only new keys are appended, so a stored key is
-  never replaced by a later record.
+  record with the lowest ``(seq, pos)`` in the state store.  In update mode
+  each micro-batch emits the keys it touched; a key is new exactly when no
+  earlier micro-batch has stored it, whatever order the chunks arrive in.  Only
+  new keys are appended, so a stored key is never replaced by another record.
 * Authorship: pairs are deduplicated by the streaming ``dropDuplicates`` on
   ``(pubkey, author)`` and appended.
 * Rejects: keyless records are appended, with no state.
@@ -48,27 +45,14 @@ REJECT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                               T.StructField("year", T.IntegerType()),
                               T.StructField("reason", T.StringType())])
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("last_seq", T.LongType())])
-
-
-def _seen_before(spark: SparkSession, progress: str, batch_id: int):
-    """Highest ``seq`` consumed by micro-batches before ``batch_id`` (None if none)."""
-    return (all_rows_with_batch(spark, progress, PROGRESS_SCHEMA)
-            .where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("last_seq")).first()[0])
-
 
 def _write_new_keys(out: str):
-    progress = f"{out}/_progress"
-
     def write(firsts: DataFrame, batch_id: int) -> None:
-        spark = firsts.sparkSession
-        firsts = firsts.persist()
-        before = _seen_before(spark, progress, batch_id)
-        new = firsts if before is None else firsts.where(F.col("first.seq") > F.lit(before))
+        stored = (all_rows_with_batch(firsts.sparkSession, f"{out}/publications", PUBLICATION_SCHEMA)
+                  .where(F.col(BATCH_COLUMN) < batch_id).select("kind", "pubkey"))
+        new = firsts.join(stored, ["kind", "pubkey"], "left_anti")
         write_batch(new.select("kind", "pubkey", "first.title", "first.venue", "first.year"),
                     f"{out}/publications", batch_id)
-        write_batch(firsts.agg(F.max("last_seq").alias("last_seq")), progress, batch_id)
-        firsts.unpersist()
     return write
 
 
@@ -82,7 +66,7 @@ def ingest_writers(chunks: DataFrame, out: str) -> list[DataStreamWriter]:
                                    .otherwise(F.col("booktitle")).alias("venue"),
                                    "year").alias("record"))
               .groupBy("kind", "pubkey")
-              .agg(F.min("record").alias("first"), F.max("seq").alias("last_seq")))
+              .agg(F.min("record").alias("first")))
     publications = (firsts.writeStream.outputMode("update")
                     .foreachBatch(_write_new_keys(out))
                     .option("checkpointLocation", f"{out}/_checkpoints/publications"))
