@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import WordTable, slices, strings
 
+# The usual byte-level pattern; words come first, as they are the most frequent and start like nothing else here.
 PATTERN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    r" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 # Outside these ranges Unicode versions disagree on what a letter is; the tokenizer's own splitter decides there.
-UNSETTLED = regex.compile(r"[^\x00-\u0557\u2000-\u2080\u20a0-\ua7cd]")
+UNSETTLED = re.compile(r"[^\x00-\u0557\u2000-\u2080\u20a0-\ua7cd]")
 NEVER = np.int64(1) << 40
 
 
@@ -76,7 +78,7 @@ class BytePairs:
         self.pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.pair_ranks = np.append(np.array([r for r, _ in self.merge_rank.values()], np.int64)[order], NEVER)
         self._index_tokens(vocab.values())
-        self.words = WordTable(self._encode_words)
+        self.words = WordTable(self._encode_words, 800_000)
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.own_splitter = None
 
@@ -205,7 +207,7 @@ class BytePairs:
         return [np.array(g, np.int32).tobytes() for g in guesses]
 
     def _split(self, text: str) -> list[str]:
-        if not UNSETTLED.search(text):
+        if text.isascii() or not UNSETTLED.search(text):
             return PATTERN.findall(text)
         if self.own_splitter is None:
             from tokenizers.pre_tokenizers import ByteLevel
