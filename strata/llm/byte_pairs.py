@@ -78,7 +78,7 @@ class BytePairs:
         self.pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.pair_ranks = np.append(np.array([r for r, _ in self.merge_rank.values()], np.int64)[order], NEVER)
         self._index_tokens(vocab.values())
-        self.words = WordTable(self._encode_words, 800_000)
+        self.words = WordTable(self._encode_words, 500_000)
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.own_splitter = None
 

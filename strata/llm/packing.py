@@ -80,7 +80,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordTable(self._encode, 800_000)
+        self.words = WordTable(self._encode, 500_000)
         self.end = np.array([end_id], "<u4").tobytes()
 
     def _encode(self, words: list[str]) -> list[bytes]:
