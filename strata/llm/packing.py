@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,13 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from strata.llm.words import WordTable, slices, split_words
+from strata.llm.byte_pairs import printable_bytes
+from strata.llm.words import LazyTable, slices, split_words
 
-# A word of Latin letters with one mark behind it.
-ENDED = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+[,.]")
+# Printable ASCII and Latin letters, whose classes and lower case need no Unicode tables; "<" may start a special token.
+PLAIN = re.compile(r"[!-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]*")
+# How the tokenizer cuts such words once they are in lower case: endings, digits, marks, letters.
+RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[!-/:-@\[-`{-~]+|[^!-@\[-`{-~]+")
 PIECES = ("start long, length long, token_ids binary, doc_tokens long, sequence_id long, "
           "offset long, sequence_tokens long")
 
@@ -72,7 +76,11 @@ def pack(lengths: list[int], context: int) -> tuple[list[tuple[int, int, int, in
 
 
 class WordTokenizer:
-    """Token ids by word, for tokenizers that drop white space between words."""
+    """Token ids by word, for tokenizers that drop white space between words.
+
+    Words of plain characters are cut into runs here, and each distinct run goes
+    to the tokenizer's model once; all other words go through the whole tokenizer.
+    """
 
     def __init__(self, definition: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -80,32 +88,27 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordTable(self._encode, 500_000)
+        self.model = self.tokenizer.model
+        self.as_printed = {byte: char for char, byte in printable_bytes().items()}
+        self.words = LazyTable(self._encode, 500_000)
+        self.runs = LazyTable(self._encode_run, 500_000)
         self.end = np.array([end_id], "<u4").tobytes()
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        """Ids of words; one before a comma or full stop is looked up without it, as that is a token of its own."""
-        cores = [w[:-1].lower() if ENDED.fullmatch(w) else w for w in words]
-        wanted = list({c for c in cores if c and c not in self.words})
-        ids = dict(zip(wanted, self._encode_whole(wanted)))
-        marks = dict(zip(",.", self._encode_whole([",", "."])))
-        return [found if c is w else found + marks[w[-1]]
-                for w, c in zip(words, cores) for found in [ids.get(c) or self.words.get(c, b"")]]
-
-    def _encode_whole(self, words: list[str]) -> list[bytes]:
-        if not words:
-            return []
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids, owner = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
-        ends = np.searchsorted(owner, np.arange(len(words)), "right") * 4
-        whole = ids.tobytes()
-        return [whole[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+    def _encode(self, word: str) -> bytes:
+        if PLAIN.fullmatch(word):
+            return b"".join(map(self.runs.__getitem__, RUNS.findall(word.lower())))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _encode_run(self, run: str) -> bytes:
+        if not run.isascii():
+            run = run.encode().decode("latin-1").translate(self.as_printed)
+        return array("I", [token.id for token in self.model.tokenize(run)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, with the end id behind them."""
-        words = [split_words(t) for t in texts]
-        self.words.learn(words)
-        return [b"".join(map(self.words.__getitem__, w)) + self.end for w in words]
+        self.words.trim()
+        self.runs.trim()
+        return [b"".join(map(self.words.__getitem__, split_words(t))) + self.end for t in texts]
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text",

@@ -40,6 +40,23 @@ class WordTable(dict):
             self.update(zip(missing, self.compute(missing)))
 
 
+class LazyTable(dict):
+    """Results by word, each computed when it is first looked up; ``trim`` empties a table beyond ``limit``."""
+
+    def __init__(self, compute: Callable[[str], object], limit: int):
+        super().__init__()
+        self.compute = compute
+        self.limit = limit
+
+    def __missing__(self, word: str) -> object:
+        found = self[word] = self.compute(word)
+        return found
+
+    def trim(self) -> None:
+        if len(self) > self.limit:
+            self.clear()
+
+
 def slices(texts: list, characters: int = 2_000_000) -> Iterable[tuple[int, int]]:
     """Ranges of a batch that hold about ``characters`` each, so that work space stays bounded."""
     start, size = 0, 0
