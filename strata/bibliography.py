@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.components import connected_components
 from strata.operators.pagerank import prepare_graph, run_pagerank
 from strata.session import checkpoint_root
 from strata.operators.topk import top_k
@@ -29,12 +30,16 @@ def kept_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind").isin(*KEPT_KINDS) & has_key())
 
 
+def publications(records: DataFrame) -> DataFrame:
+    """The first record of each kind and key as ``(kind, pubkey, title, venue, year)``."""
+    venue = F.when(F.col("kind") == "article", F.col("journal")).otherwise(F.col("booktitle"))
+    first = F.min_by(F.struct("title", venue.alias("venue"), "year"), F.struct("seq", "pos"))
+    return kept_records(records).groupBy("kind", "pubkey").agg(first.alias("f")).select("kind", "pubkey", "f.*")
+
+
 def _first_per_key(records: DataFrame, kind: str, venue: str) -> DataFrame:
-    first = F.min_by(F.struct("title", F.col(venue).alias("venue"), "year"), F.struct("seq", "pos"))
-    return (kept_records(records).where(F.col("kind") == kind)
-            .groupBy("pubkey").agg(first.alias("f"))
-            .select("pubkey", F.col("f.title").alias("title"), F.col("f.venue").alias(venue),
-                    F.col("f.year").alias("year")))
+    return (publications(records.where(F.col("kind") == kind))
+            .select("pubkey", "title", F.col("venue").alias(venue), "year"))
 
 
 def articles(records: DataFrame) -> DataFrame:
@@ -94,7 +99,8 @@ def record_kind_counts(records: DataFrame) -> DataFrame:
 
 
 def author_publication_counts(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("author").agg(F.countDistinct("pubkey").alias("publications"))
+    """Publications per author, from distinct pairs."""
+    return pairs.groupBy("author").agg(F.count("pubkey").alias("publications"))
 
 
 def top_authors(pairs: DataFrame, k: int = 20) -> DataFrame:
@@ -117,41 +123,33 @@ def coauthor_pairs(pairs: DataFrame) -> DataFrame:
 def coauthor_pagerank(spark: SparkSession, pairs: DataFrame, rounds: int = 10,
                       damping: float = 0.85, total: float = 100.0) -> DataFrame:
     """PageRank over authors, one link each way per coauthor pair."""
-    links = coauthor_pairs(pairs)
-    both = (links.select(F.col("author_a").alias("src"), F.col("author_b").alias("dst"))
-            .unionByName(links.select(F.col("author_b").alias("src"), F.col("author_a").alias("dst"))))
+    checkpoint_root(spark)
+    pairs = pairs.checkpoint(eager=True)
+    a, b = F.col("author_a"), F.col("author_b")
+    both = (coauthor_pairs(pairs)
+            .select(F.explode(F.array(F.struct(a.alias("src"), b.alias("dst")), F.struct(b.alias("src"), a.alias("dst")))))
+            .select("col.*"))
     nodes = pairs.select(F.col("author").alias("id")).distinct()
-    graph = prepare_graph(spark, nodes, both)
+    graph = prepare_graph(spark, nodes, both, closed=True)
     ranks, _ = run_pagerank(spark, graph, rounds, damping, total)
     return ranks.select(F.col("id").alias("author"), "rank")
 
 
-def publications(arts: DataFrame, procs: DataFrame) -> DataFrame:
-    """Both tables as ``(kind, pubkey, title, venue, year)``."""
-    return (arts.select(F.lit("article").alias("kind"), "pubkey", "title",
-                        F.col("journal").alias("venue"), "year")
-            .unionByName(procs.select(F.lit("inproceedings").alias("kind"), "pubkey", "title",
-                                      F.col("booktitle").alias("venue"), "year")))
+def venue_year_counts(records: DataFrame) -> DataFrame:
+    return publications(records).groupBy("kind", "venue", "year").agg(F.count(F.lit(1)).alias("publications"))
 
 
-def venue_year_counts(arts: DataFrame, procs: DataFrame) -> DataFrame:
-    return (publications(arts, procs).groupBy("kind", "venue", "year")
-            .agg(F.count(F.lit(1)).alias("publications")))
-
-
-def author_active_years(pairs: DataFrame, arts: DataFrame, procs: DataFrame) -> DataFrame:
-    years = publications(arts, procs).select("pubkey", "year")
-    return (pairs.join(years, "pubkey", "left")
+def author_active_years(records: DataFrame) -> DataFrame:
+    """First, last and number of years with a publication; ``records`` is read twice."""
+    return (authorship(records).join(publications(records).select("pubkey", "year"), "pubkey", "left")
             .groupBy("author")
             .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"),
                  F.countDistinct("year").alias("active_years")))
 
 
-def approx_distinct_authors(spark: SparkSession, pairs: DataFrame, arts: DataFrame,
-                            procs: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct author names per kind (HLL sketches, ~0.8% standard error)."""
-    keys = publications(arts, procs).select("kind", "pubkey")
-    est = (pairs.join(keys, "pubkey")
+def approx_distinct_authors(spark: SparkSession, records: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct author names per kind (HLL sketches, ~0.8% standard error); ``records`` is read twice."""
+    est = (authorship(records).join(publications(records).select("kind", "pubkey"), "pubkey")
            .groupBy("kind")
            .agg(F.round(F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_config_k)))
                 .cast("bigint").alias("authors")))
@@ -165,33 +163,18 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> DataFra
     return incoming.join(stored.select(*keys), keys, "left_anti")
 
 
-def coauthor_components(spark: SparkSession, pairs: DataFrame) -> DataFrame:
+def coauthor_components(pairs: DataFrame) -> DataFrame:
     """Connected groups of authors linked by shared publications.
 
-    Labels spread over the author-publication graph instead of the coauthor
-    graph, so a publication with n authors costs n rows per round, not n^2
-    pairs.  Every author starts with its own name as label; each round a
-    publication takes the smallest label of its authors and each author the
-    smallest label of its publications (both partial-then-final aggregates).
-    The rounds repeat until no label changes, so the result is exact; each
-    round is checkpointed to cut the lineage.
+    Each author is linked to the first author by name of each of their
+    publications, so a publication with n authors costs n links, not n^2 pairs.
 
     Columns: ``author``, ``component`` (the smallest author name of the
     group) and ``authors`` (the group's size).
     """
-    checkpoint_root(spark)
-    links = pairs.select("pubkey", "author").distinct().checkpoint(eager=True)
-    labels = links.select("author").distinct().select("author", F.col("author").alias("label"))
-    while True:
-        per_pub = (links.join(labels, "author").groupBy("pubkey").agg(F.min("label").alias("label")))
-        spread = links.join(per_pub, "pubkey").groupBy("author").agg(F.min("label").alias("spread"))
-        nxt = (labels.join(spread, "author", "left")
-               .select("author", F.least("label", F.coalesce("spread", "label")).alias("label"),
-                       (F.coalesce("spread", "label") < F.col("label")).alias("changed"))
-               .checkpoint(eager=True))
-        changed = nxt.where("changed").limit(1).count()
-        labels = nxt.select("author", "label")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("authors"))
-    return labels.join(sizes, "label").select("author", F.col("label").alias("component"), "authors")
+    checkpoint_root(pairs.sparkSession)
+    pairs = pairs.checkpoint(eager=True)
+    first = pairs.groupBy("pubkey").agg(F.min("author").alias("first"))
+    groups = connected_components(pairs.join(first, "pubkey").select("author", "first"))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("authors"))
+    return groups.join(sizes, "component").select(F.col("node").alias("author"), "component", "authors")

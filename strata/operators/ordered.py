@@ -10,9 +10,11 @@ running value from one range into the next.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_root
+
 
 def _range_buckets(df: DataFrame, order_col: str, ranges: int) -> DataFrame:
     probs = [i / ranges for i in range(1, ranges)]
@@ -45,3 +47,23 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     return (keyed.join(F.broadcast(carried), "_range")
             .withColumn(out_col, F.greatest(F.col("_carried"), F.max(value_col).over(within)))
             .drop("_range", "_carried"))
+
+
+def numbered_within(df: DataFrame, group: str, order: list[Column], out_col: str) -> DataFrame:
+    """Add ``out_col``: each row's place within its group, from 1, with no group in a single task.
+
+    The rows are sorted as a whole into ranges, so a large group spans several
+    partitions; the counts per partition and group give each its first place.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = (df.orderBy(group, *order)
+              .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+              .checkpoint())
+    # One row per partition and group: a window over them is cheap.
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+              .select(F.col(group).alias("_group"), F.col("_part").alias("_in"), "_first",
+                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (placed.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_in")))
+            .withColumn(out_col, F.col("_before") + F.col("_row") - F.col("_first") + 1)
+            .drop("_part", "_row", "_group", "_in", "_first", "_before"))

@@ -13,11 +13,13 @@ is spread as one scalar per round, never as links from every dangling page.
 Plan, per round:
 
 * Links are pre-aggregated once to ``(src, dst, share = w / outdeg)``.
+  Those joins are planned adaptively, so Spark splits a page with many links.
 * Light sources are hash-partitioned by ``src`` and the rank table by ``id``
-  with the same partition count, so joining them needs no shuffle.  The
-  preparation and the rounds are planned statically (adaptive execution off
-  for their duration), since a checkpoint of an adaptively planned result
+  with the same partition count, so joining them needs no shuffle.  That
+  layout and the rounds are planned statically (adaptive execution off for
+  their duration), since a checkpoint of an adaptively planned result
   forgets its partitioning and every round would shuffle the links again.
+  The partition count grows with the links.
 * Heavy sources (more links than an average partition holds) would make one
   partition a straggler; their links are spread evenly instead and joined with
   their ranks by broadcast.  There are at most as many heavy sources as
@@ -51,54 +53,45 @@ class RankGraph:
     partitions: int
 
 
-def _partitions(spark: SparkSession, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def prepare_graph(spark: SparkSession, pages: DataFrame, links: DataFrame,
-                  distinct_links: bool = False, partitions: int | None = None) -> RankGraph:
+def prepare_graph(spark: SparkSession, pages: DataFrame, links: DataFrame, distinct_links: bool = False,
+                  partitions: int | None = None, closed: bool = False,
+                  links_per_partition: int = 4_000_000) -> RankGraph:
     """Build the rank graph from ``pages(id)`` and ``links(src, dst)``.
 
-    Links whose source or target is not a page are dropped, so ranks total T.
-    With ``distinct_links`` a link repeated between two pages counts once.
+    Links whose source or target is not a page are dropped, so ranks total T;
+    ``closed`` says that there are none.  With ``distinct_links`` a link repeated
+    between two pages counts once.
     """
-    with static_plans(spark):
-        return _prepare_graph(spark, pages, links, distinct_links, partitions)
-
-
-def _prepare_graph(spark: SparkSession, pages: DataFrame, links: DataFrame,
-                   distinct_links: bool, partitions: int | None) -> RankGraph:
     checkpoint_root(spark)
-    p = _partitions(spark, partitions)
     ids = pages.select("id").distinct()
-    kept = (links.select("src", "dst")
-            .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-    weighted = kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    weighted = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     if distinct_links:
         weighted = weighted.withColumn("w", F.lit(1).cast("bigint"))
+    if not closed:
+        weighted = (weighted.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+                    .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
     # Materialized once: every table below derives from it.
     weighted = weighted.checkpoint(eager=True)
-    out = weighted.groupBy("src").agg(F.sum("w").alias("outdeg"))
-    n_links = weighted.agg(F.coalesce(F.sum("w"), F.lit(0))).first()[0]
+    rows, n_links = weighted.agg(F.count(F.lit(1)), F.coalesce(F.sum("w"), F.lit(0))).first()
+    p = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / links_per_partition))
     heavy_limit = max(1, math.ceil(n_links / p))
+    out = weighted.groupBy("src").agg(F.sum("w").alias("outdeg")).checkpoint(eager=True)
     shares = (weighted.join(out, "src")
               .select("src", "dst", (F.col("w") / F.col("outdeg")).alias("share"),
-                      (F.col("outdeg") > heavy_limit).alias("is_heavy")))
-    page_state = (ids.join(out.select(F.col("src").alias("id"), "outdeg"), "id", "left")
-                  .select("id",
-                          F.col("outdeg").isNull().alias("dangling"),
-                          F.coalesce(F.col("outdeg") > heavy_limit, F.lit(False)).alias("heavy"))
-                  .repartition(p, "id")
-                  .checkpoint(eager=True))
-    light = (shares.where(~F.col("is_heavy")).drop("is_heavy")
-             .repartition(p, "src").checkpoint(eager=True))
-    heavy = (shares.where(F.col("is_heavy")).drop("is_heavy")
-             .repartition(p).checkpoint(eager=True))
-    n = page_state.count()
-    return RankGraph(page_state, light, heavy, n, p)
+                      (F.col("outdeg") > heavy_limit).alias("is_heavy"))
+              .checkpoint(eager=True))
+    with static_plans(spark):
+        page_state = (ids.join(out.select(F.col("src").alias("id"), "outdeg"), "id", "left")
+                      .select("id",
+                              F.col("outdeg").isNull().alias("dangling"),
+                              F.coalesce(F.col("outdeg") > heavy_limit, F.lit(False)).alias("heavy"))
+                      .repartition(p, "id")
+                      .checkpoint(eager=True))
+        light = (shares.where(~F.col("is_heavy")).drop("is_heavy")
+                 .repartition(p, "src").checkpoint(eager=True))
+        heavy = (shares.where(F.col("is_heavy")).drop("is_heavy")
+                 .repartition(p).checkpoint(eager=True))
+    return RankGraph(page_state, light, heavy, page_state.count(), p)
 
 
 def initial_ranks(graph: RankGraph, total: float = 100.0) -> DataFrame:

@@ -24,13 +24,25 @@ STORED_KEYS = {"articles": ["pubkey"], "inproceedings": ["pubkey"],
 
 
 def _chunks(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "pub_xml").select("seq", "chunk")
+    """The dump's chunks, dealt to ``strata.parse.partitions`` tasks if that is set.
+
+    Parsing costs far more than reading, so it pays for a dump in few large splits.
+    """
+    chunks = read_table(spark, folder, "pub_xml").select("seq", "chunk")
+    partitions = spark.conf.get("strata.parse.partitions", None)
+    return chunks.repartition(int(partitions)) if partitions else chunks
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return parse_records(_chunks(spark, folder))
 
 
+def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The records, checkpointed for jobs that read them more than once."""
+    checkpoint_root(spark)
+    return _records(spark, folder).checkpoint(eager=True)
+
+
 def xml_record_scan(spark: SparkSession, folder: str) -> DataFrame:
     return _records(spark, folder)
 
@@ -82,20 +94,15 @@ def coauthor_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def venue_year_counts(spark: SparkSession, folder: str) -> DataFrame:
-    records = _records(spark, folder)
-    return bib.venue_year_counts(bib.articles(records), bib.inproceedings(records))
+    return bib.venue_year_counts(_records(spark, folder))
 
 
 def author_active_years(spark: SparkSession, folder: str) -> DataFrame:
-    records = _records(spark, folder)
-    return bib.author_active_years(bib.authorship(records), bib.articles(records),
-                                   bib.inproceedings(records))
+    return bib.author_active_years(_parsed_once(spark, folder))
 
 
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
-    records = _records(spark, folder)
-    return bib.approx_distinct_authors(spark, bib.authorship(records), bib.articles(records),
-                                       bib.inproceedings(records))
+    return bib.approx_distinct_authors(spark, _parsed_once(spark, folder))
 
 
 def articles_to_insert(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,4 +209,4 @@ def export_bibliography_jdbc(spark: SparkSession, folder: str, url: str,
 
 def coauthor_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of authors who share publications, with group sizes."""
-    return bib.coauthor_components(spark, authorship(spark, folder))
+    return bib.coauthor_components(authorship(spark, folder))

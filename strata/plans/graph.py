@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import graph
-from strata.operators.pagerank import initial_ranks, prepare_graph, round_summary, step
+from strata.operators.pagerank import RankGraph, initial_ranks, prepare_graph, round_summary, step
 from strata.session import work_dir
 from strata.sinks import path_exists, write_and_read, write_table
 from strata.sources.link_lines import link_rejects, parse_link_lines, sources_with_lines
@@ -130,6 +130,18 @@ def link_report(spark: SparkSession, folder: str, out: str | None = None,
     return write_and_read(spark, both, f"{out}/lists", partitions=1)
 
 
+def _same_job(spark: SparkSession, ranked: RankGraph, state: str, damping: float, total: float) -> None:
+    """Record what the rounds under ``state`` belong to; raise if they belong to another input or settings."""
+    links = ranked.light.unionByName(ranked.heavy).agg(F.coalesce(F.bit_xor(F.xxhash64("src", "dst", "share")), F.lit(0)))
+    job = (ranked.n, links.first()[0], float(damping), float(total))
+    schema = "pages BIGINT, links BIGINT, damping DOUBLE, total DOUBLE"
+    if not path_exists(spark, f"{state}/job/_SUCCESS"):
+        spark.createDataFrame([job], schema).write.mode("append").parquet(f"{state}/job")
+    saved = tuple(spark.read.schema(schema).parquet(f"{state}/job").first())
+    if saved != job:
+        raise ValueError(f"{state} holds rounds of another input or other settings: {saved}, not {job}")
+
+
 def pagerank_resumable(spark: SparkSession, pages: DataFrame, edges: DataFrame, state: str,
                        rounds: int = 10, damping: float = 0.85, total: float = 100.0,
                        stop_after: int | None = None) -> DataFrame:
@@ -138,7 +150,8 @@ def pagerank_resumable(spark: SparkSession, pages: DataFrame, edges: DataFrame,
     Round t is written to a new folder ``state/round=t/attempt=<id>`` and only
     then recorded, with that folder, in ``state/progress``; a stop between the
     two redoes round t into another new folder, so nothing written is ever
-    replaced or deleted.  ``stop_after`` ends this call after that many newly
+    replaced or deleted.  Rounds saved for other links or settings are refused.
+    ``stop_after`` ends this call after that many newly
     computed rounds (used to exercise resumption).  Returns
     ``(id, rank, rounds)`` when all rounds are done, else the ranks of the last
     completed round.
@@ -146,6 +159,7 @@ def pagerank_resumable(spark: SparkSession, pages: DataFrame, edges: DataFrame,
     graph_ = prepare_graph(spark, pages.select("id"), edges)
     if not graph_.n:
         return spark.createDataFrame([], "id BIGINT, rank DOUBLE, rounds INT")
+    _same_job(spark, graph_, state, damping, total)
     progress = f"{state}/progress"
     done, ranks = 0, initial_ranks(graph_, total)
     if path_exists(spark, progress):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import rating_model, ratings
-from strata.session import work_dir
+from strata.session import checkpoint_root, work_dir
 from strata.sinks import write_and_read, write_table
 from strata.sources.tables import table_path
 
@@ -88,7 +88,9 @@ def rating_reports(spark: SparkSession, folder: str, out: str | None = None) ->
     }
     counts = []
     for name, report in reports.items():
-        written = write_and_read(spark, report, f"{out}/{name}", partitions=1)
+        # One row per viewer has no bound; the other reports are short and fit one file.
+        partitions = None if name == "young_repeat_viewers" else 1
+        written = write_and_read(spark, report, f"{out}/{name}", partitions=partitions)
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")
 
@@ -141,12 +143,6 @@ def approx_distinct_raters_by_movie(spark: SparkSession, folder: str) -> DataFra
     return ratings.approx_distinct_raters_by_movie(read_ratings(spark, folder))
 
 
-def labelled_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with their labels set (the input of the label reports)."""
-    return ratings.label_ratings(read_ratings(spark, folder)).select(
-        *[F.col(f.name) for f in RATING_SCHEMA.fields])
-
-
 def rating_predictor(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train the rating model on non-holdout documents, keep it, and score with it.
 
@@ -165,7 +161,9 @@ def rating_predictor(spark: SparkSession, folder: str, out: str | None = None) -
 
 def movie_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` best unrated films, from the model trained on all documents."""
-    docs = _docs(spark, folder)
+    checkpoint_root(spark)
+    docs = _docs(spark, folder).select("rating_id", "user_id", "age", "gender", "movie_id", "movie_title",
+                                       "rating").checkpoint()
     model = rating_model.fit(docs)
     titles = docs.groupBy("movie_id").agg(F.min_by("movie_title", "rating_id").alias("movie_title"))
     return (rating_model.recommend(model, docs, k).join(titles, "movie_id")

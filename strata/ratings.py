@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.ordered import running_max_before
 from strata.operators.topk import top_k
+from strata.session import checkpoint_root
 
 # Release dates such as 01-Jan-1995 or 4-Feb-1971 (English month abbreviations).
 RELEASE_DATE_PATTERN = r"^[0-9]{1,2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}$"
@@ -234,10 +235,14 @@ def user_profile_conflicts(docs: DataFrame) -> DataFrame:
             .where((F.size("ages") >= 2) | (F.size("genders") >= 2)))
 
 
-def late_ratings(docs: DataFrame, tolerance_seconds: int = 3600, ranges: int = 64) -> DataFrame:
-    """Documents rated more than ``tolerance_seconds`` before an earlier arrival."""
-    fronted = running_max_before(docs.select("rating_id", "rated_at"), "rating_id", "rated_at",
-                                 "front", ranges)
+def late_ratings(docs: DataFrame, tolerance_seconds: int = 3600, range_rows: int = 250_000) -> DataFrame:
+    """Documents rated more than ``tolerance_seconds`` before an earlier arrival.
+
+    The two columns are checkpointed, since finding the ranges reads them several times.
+    """
+    checkpoint_root(docs.sparkSession)
+    fronted = running_max_before(docs.select("rating_id", "rated_at").checkpoint(), "rating_id", "rated_at",
+                                 "front", range_rows)
     gap = F.unix_micros("front") - F.unix_micros("rated_at")
     return (fronted.where(gap > tolerance_seconds * 1_000_000)
             .select("rating_id", "rated_at", F.floor(gap / 1_000_000).cast("bigint").alias("lateness_seconds")))

@@ -33,22 +33,6 @@ def element_pattern(name: str) -> str:
     return rf"(?s)<{name}(?:{_ATTRIBUTES})?(?:/>|>(.*?)</{name}\s*>)"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan has fewer splits than cores.
-
-    Parsing costs far more than reading, so a dump stored as one small file
-    would otherwise be parsed by a single task.  Large inputs already have
-    enough splits and are left as they are (no shuffle), as are streams,
-    whose micro-batches are spread by the source.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def chunk_text(chunk: Column, encoding: str = "ISO-8859-1") -> Column:
     return F.decode(chunk, encoding)
 
@@ -63,13 +47,13 @@ def record_elements(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-
     text = F.regexp_replace(chunk_text(F.col("chunk"), encoding), _COMMENT, "")
     text = F.regexp_replace(text, rf"</?{root}(\s[^>]*)?>", "")
     dump = ["dump"] if "dump" in chunks.columns else []
-    found = spread(chunks).select(
+    found = chunks.select(
         *dump, "seq",
         F.arrays_zip(F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("kind"),
                      F.regexp_extract_all(text, F.lit(_RECORD), 2).alias("attrs"),
                      F.regexp_extract_all(text, F.lit(_RECORD), 3).alias("body")).alias("recs"))
     # posexplode_outer: a plain posexplode makes the optimizer infer a filter on the
-    # parsed array and push it below the spreading shuffle, parsing everything twice.
+    # parsed array and push it towards the scan, parsing everything twice.
     return (found.select(*dump, "seq", F.posexplode_outer("recs").alias("pos", "r"))
             .where(F.col("r").isNotNull())
             .select(*dump, "seq", F.col("pos").cast("int").alias("pos"),

@@ -205,7 +205,7 @@ def test_duplicates_and_years(spark, odd):
              for r in jobs.author_active_years(spark, odd).collect()}
     assert all((v[0] is None) == (v[2] == 0) for v in years.values())
     approx = {r.kind: r.authors for r in jobs.approx_distinct_authors(spark, odd).collect()}
-    pubs = bib.publications(bib.articles(records), bib.inproceedings(records))
+    pubs = bib.publications(records)
     exact = {r.kind: r.n for r in bib.authorship(records).join(pubs, "pubkey")
              .groupBy("kind").agg(F.countDistinct("author").alias("n")).collect()}
     for k, n in exact.items():
@@ -262,7 +262,7 @@ def test_coauthor_components_equal_union_find(spark):
     star = [("s", "hub"), ("s", "x"), ("s", "y"), ("t", "y"), ("t", "z")]
     rows = chain + star + [("solo", "alone"), ("s", "x")]
     got = {r.author: (r.component, r.authors) for r in
-           bib.coauthor_components(spark, spark.createDataFrame(rows, "pubkey STRING, author STRING")).collect()}
+           bib.coauthor_components(spark.createDataFrame(rows, "pubkey STRING, author STRING")).collect()}
     assert got == _components_by_union_find(rows)
     assert got["c12"] == ("c00", 13)
 

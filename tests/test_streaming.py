@@ -165,7 +165,7 @@ def test_bibliography_ingest_equals_first_wins_tables(spark, scratch, cuts):
     out = f"{scratch}/out"
     _feed(spark, rows, schema, f"{scratch}/src", cuts, sbib.ingest_available, out)
     records = parse_records(spark.createDataFrame(rows, schema).select("seq", "chunk"))
-    expected = bib.publications(bib.articles(records), bib.inproceedings(records))
+    expected = bib.publications(records)
     got = sbib.current_publications(spark, out)
     assert _rows(got, []) == _rows(expected, [])
     assert ("article", "a/1", "First", "J", 2001) in _rows(got, [])
