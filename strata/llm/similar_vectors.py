@@ -1,9 +1,9 @@
 """Near-duplicate vectors: all pairs of one label whose cosine reaches a threshold.
 
 Many directions ("filters") are spread over the sphere, and each vector goes to
-all whose cap it lies in; two close vectors share such a cap almost surely.  A
-filter joins one code word for the first half of the coordinates with one for the
-second half, so the exceeding filters are read off two short lists instead of
+the few that are nearest to it; two close vectors share one of them almost surely.
+A filter joins one code word for the first half of the coordinates with one for
+the second half, so the nearest filters are read off two short lists instead of
 being tried one by one.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,39 +25,84 @@ from strata.llm.words import strings
 from strata.session import checkpoint_root
 
 
-class CapFilters:
-    """``words ** 2`` filters for vectors of ``size`` components; one lies in about ``caps`` of their caps."""
+def largest(scores: np.ndarray, n: int) -> np.ndarray:
+    """Columns of the ``n`` largest scores of each row, the largest first."""
+    if n < scores.shape[1]:
+        some = np.argpartition(-scores, n - 1, 1)[:, :n]
+        return np.take_along_axis(some, largest(np.take_along_axis(scores, some, 1), n), 1)
+    return np.argsort(-scores, 1, kind="stable")
 
-    def __init__(self, size: int, words: int, caps: float):
+
+class NearestFilters:
+    """The ``wanted`` nearest of ``words ** 2`` filters, for vectors of ``size`` components.
+
+    Vectors are turned at random first, so that every pair meets with the same
+    chance, whatever its direction.  ``wanted`` is the least number with which the
+    share ``recall`` of sampled pairs right at the threshold have a filter in common.
+    """
+
+    def __init__(self, size: int, words: int, threshold: float, recall: float, pairs: int = 4000):
         draw = np.random.default_rng(11)
-        self.half = (size + 1) // 2
-        self.codes = [c / np.linalg.norm(c, axis=1, keepdims=True) / math.sqrt(2)
-                      for c in (draw.standard_normal((words, self.half)), draw.standard_normal((words, max(1, size - self.half))))]
+        width = max(size, 16)  # a half of few components has too few directions for code words
+        self.turn = np.linalg.qr(draw.standard_normal((width, size)))[0].T
+        self.half = width // 2
+        self.codes = [c / np.linalg.norm(c, axis=1, keepdims=True)
+                      for c in (draw.standard_normal((words, self.half)), draw.standard_normal((words, width - self.half)))]
         self.words = words
-        self.height = NormalDist().inv_cdf(1 - min(0.5, caps / words ** 2)) / math.sqrt(size)
-
-    def __call__(self, units: np.ndarray) -> list[np.ndarray]:
-        """Numbers of all filters whose cap holds each unit vector."""
-        first = units[:, :self.half] @ self.codes[0].T
-        second = units[:, self.half:] @ self.codes[1].T if units.shape[1] > self.half else np.zeros((len(units), 1))
-        out = []
-        for a, b in zip(first, second):
-            i, j = np.flatnonzero(a >= self.height - b.max()), np.flatnonzero(b >= self.height - a.max())
-            x, y = np.nonzero(a[i, None] + b[j] >= self.height)
-            out.append(i[x] * self.words + j[y])
-        return out
+        one, other = draw.standard_normal((2, pairs, size))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        other -= (one * other).sum(1, keepdims=True) * one
+        other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+        cosine = min(1.0, max(-1.0, threshold)) if size > 1 else 1.0
+        self.wanted = self.enough(one, cosine * one + math.sqrt(1 - cosine ** 2) * other, recall)
+
+    def enough(self, one: np.ndarray, other: np.ndarray, recall: float) -> int:
+        """How many filters each vector needs for the share ``recall`` of the pairs to have one in common."""
+        tried = min(16, self.words ** 2)
+        while tried < self.words ** 2:
+            needed = np.full(len(one), tried + 1)
+            for i, (a, b) in enumerate(zip(self.nearest(one, tried), self.nearest(other, tried))):
+                _, x, y = np.intersect1d(a, b, True, return_indices=True)
+                if len(x):
+                    needed[i] = np.maximum(x, y).min() + 1
+            least = int(np.quantile(needed, recall, method="higher"))
+            if least <= tried:
+                return least
+            tried = min(4 * tried, self.words ** 2)
+        return tried
+
+    def nearest(self, units: np.ndarray, wanted: int) -> np.ndarray:
+        """Numbers of the ``wanted`` nearest filters of each unit vector, the nearest first."""
+        turned = units @ self.turn
+        near = [turned[:, :self.half] @ self.codes[0].T, turned[:, self.half:] @ self.codes[1].T]
+        order = [largest(n, min(wanted, self.words)) for n in near]
+        first, second = (np.take_along_axis(n, o, 1) for n, o in zip(near, order))
+        # The sum of the i-th and j-th best words has i * j sums at least as good, itself included.
+        i, j = np.array([(i, j) for i in range(first.shape[1]) for j in range(min(second.shape[1], wanted // (i + 1)))]).T
+        best = largest(first[:, i] + second[:, j], wanted)
+        return np.take_along_axis(order[0][:, i] * self.words + order[1][:, j], best, 1)
+
+    def __call__(self, units: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.nearest(units[k:k + 4096], self.wanted) for k in range(0, len(units), 4096)])
+
+
+@lru_cache(maxsize=64)
+def nearest_filters(size: int, words: int, threshold: float, recall: float) -> NearestFilters:
+    """Filters that later batches and tasks of the same worker use again."""
+    return NearestFilters(size, words, threshold, recall)
 
 
 def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                    label_column: str = "label", threshold: float = 0.98, caps: float = 24.0) -> DataFrame:
+                    label_column: str = "label", threshold: float = 0.98, recall: float = 0.999) -> DataFrame:
     """``(id, component_id, n_links)`` for every row.
 
     ``n_links`` counts the other rows of the same label (an integer) whose cosine,
     in double precision, is at least ``threshold``; ``component_id`` is the smallest
     id that can be reached over links.  Vectors that are null, zero or hold null or
-    non-finite components link with nothing, nor do rows without a label.  More
-    ``caps`` find more pairs and cost more; the number of filters grows with the
-    rows, so that a cap holds about as many vectors at any scale.
+    non-finite components link with nothing, nor do rows without a label.  About the
+    share ``recall`` of pairs right at the threshold is found, and more of those
+    above it.  The number of filters grows with the rows, so that each holds about
+    as many vectors at any scale; how many a vector goes to follows from it.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("value"),
@@ -66,7 +111,6 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
 
     @F.pandas_udf("key binary, buckets array<long>")
     def place(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        filters: dict[int, CapFilters] = {}
         for values, labels in batches:
             keys, buckets = np.full(len(values), None, object), np.full(len(values), None, object)
             by_size: dict[int, list[int]] = {}
@@ -74,12 +118,10 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
                 if v is not None and not pd.isna(label) and len(v) and np.isfinite(v.astype(float)).all() and v.any():
                     by_size.setdefault(len(v), []).append(i)
             for size, found in by_size.items():
-                if size not in filters:
-                    filters[size] = CapFilters(size, words, caps)
                 whole = np.stack([values.iat[i] for i in found]).astype(float)
                 whole = whole / np.abs(whole).max(1, keepdims=True)
                 units = whole / np.linalg.norm(whole, axis=1, keepdims=True)
-                for i, own in zip(found, filters[size](units)):
+                for i, own in zip(found, nearest_filters(size, words, threshold, recall)(units)):
                     label = int(labels.iat[i])
                     keys[i] = xxhash.xxh3_128_digest(values.iat[i].astype(float).tobytes() + label.to_bytes(8, "little", signed=True))
                     buckets[i] = np.sort(own + np.int64(label) * np.int64(words * words))

@@ -180,6 +180,27 @@ def test_similar_vectors_find_nearly_all_pairs(vectors):
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i in range(900, 905))
 
 
+def _pairs_at(cosine, n, size=64):
+    draw = np.random.default_rng(8)
+    one, other = draw.standard_normal((2, n, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    return one, cosine * one + np.sqrt(1 - cosine ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+
+
+def test_similar_vectors_find_pairs_right_at_the_threshold(spark):
+    both = np.concatenate(_pairs_at(0.9801, 4000))
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(both)], "vec_id long, embedding array<double>, label int")
+    assert similar_vectors.similar_vectors(rows).where("n_links = 1").count() >= 0.997 * len(both)
+
+
+@pytest.mark.parametrize("rows", [2_000, 1_000_000, 100_000_000])
+def test_similar_vectors_share_filters_at_any_number_of_rows(rows):
+    filters = similar_vectors.NearestFilters(64, int((rows / 16) ** 0.5), 0.98, 0.999)
+    one, other = map(filters, _pairs_at(0.98, 4000))
+    assert (one[:, :, None] == other[:, None]).any((1, 2)).mean() >= 0.997
+
+
 def test_nearest_vectors_are_exact(vectors):
     rows = {r["vec_id"]: np.floor(256 * np.array(r["embedding"])) for r in vectors.collect() if r["vec_id"] < 900 or r["vec_id"] in (901, 904)}
     want = []
