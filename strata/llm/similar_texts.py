@@ -70,7 +70,10 @@ class NGrams:
 
 
 def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """``(id, key, size, buckets)`` of rows ``(id, text)``; ``key`` stands for the n-gram set, null if it is empty."""
+    """``(id, written, key, size, buckets)`` of rows ``(id, text)``.
+
+    ``key`` stands for the n-gram set, null if it is empty; ``written`` is a hash of the text where the id is null.
+    """
     factors = np.random.default_rng(5).integers(1, 2**63, bands * rows, np.uint64) | np.uint64(1)
     weights = np.random.default_rng(6).integers(1, 2**63, (bands, rows), np.uint64) | np.uint64(1)
     numbers = np.arange(bands, dtype=np.uint64)
@@ -91,7 +94,8 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
             out = [(xxhash.xxh3_128_digest(s.tobytes()), len(s), np.unique(buckets(s))) if len(s) else (None, 0, None) for s in sets]
             yield pd.DataFrame({"key": strings(o[0] for o in out), "size": [o[1] for o in out], "buckets": strings(o[2] for o in out)})
 
-    return docs.select("id", run("text").alias("found")).select("id", "found.*")
+    return docs.select("id", F.expr("if(id is null, xxhash64(text), null)").alias("written"), run("text").alias("found")).select(
+        "id", "written", "found.*")
 
 
 def jaccard(threshold: float):
@@ -132,18 +136,21 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     similarity, exact copies included; ``class_id`` is the smallest id that can be
     reached over links.  Words are what white space separates, as written.  Null
     and empty texts link with nothing and keep their own id; so does a null id
-    without links.  At least the share ``recall`` of pairs right at the threshold
+    without links.  Rows with a null id link like others.  At least the share ``recall`` of pairs right at the threshold
     is found, and more of those above it.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = signatures(rows, n, *choose_bands(threshold, recall)).checkpoint()
     items = signed.where("key is not null").groupBy("key").agg(
-        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
-    meeting = items.join(shared_buckets(items), "key").where("first is not null").checkpoint()
+        F.min("id").alias("first"), F.min("written").alias("written"), F.count(F.lit(1)).alias("copies"),
+        F.first("size").alias("size"), F.first("buckets").alias("buckets"))
+    meeting = items.join(shared_buckets(items), "key").checkpoint()
     few = meeting.count() <= broadcast_rows
     chosen = rows.join(F.broadcast(meeting.select("first")) if few else meeting.select("first"), rows["id"] == F.col("first"), "left_semi")
-    values = chosen.select("text").mapInPandas(_sets(n), "key binary, value array<long>")  # no filter moves below this
+    nameless = rows.where("id is null").select("text").distinct().join(  # texts that no id stands for
+        meeting.where("first is null").select("written"), F.xxhash64("text") == F.col("written"), "left_semi")
+    values = chosen.select("text").union(nameless).mapInPandas(_sets(n), "key binary, value array<long>")  # no filter moves below this
     full = values.join(meeting, "key")
     links = link(full, jaccard(threshold)).checkpoint()
     return classes(signed, items.select("key", "first", "copies"), links).withColumnRenamed("id", id_column)

@@ -131,6 +131,13 @@ def test_secrets(spark, docs):
     assert spans[4] == ([], None) and spans[5] == ([], "") and spans[6][0] == []
 
 
+def test_similar_texts_link_rows_without_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = spark.createDataFrame([(None, text + " x"), (None, text + " x"), (7, text), (8, "something else")], "doc_id int, text string")
+    got = sorted(similar_texts.similar_texts(rows).collect(), key=str)
+    assert sorted((r["doc_id"] or 0, r["class_id"], r["n_links"]) for r in got) == [(0, 7, 2), (0, 7, 2), (7, 7, 2), (8, 8, 0)]
+
+
 def test_similar_texts_equal_all_pairs(spark):
     draw = random.Random(4)
     base = [[f"w{draw.randrange(500)}" for _ in range(60)] for _ in range(20)]
