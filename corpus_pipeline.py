@@ -31,11 +31,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Keep one document of each group of near-duplicates: the one with the smallest id.
 
     Of rows that repeat both id and text one stays; rows without an id all stay.
+    Different texts under one id are judged each on its own.
     """
-    found = similar_texts.similar_texts(docs).groupBy("doc_id").agg(
-        F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("rows")).where("class_id <> doc_id or rows > 1").checkpoint()
-    once = docs.join(found.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(found.where("class_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("written")))
+    found = similar_texts.similar_texts(docs.select(row.alias("row"), "text"), "row").groupBy("row", "class_id").agg(
+        F.count(F.lit(1)).alias("rows")).where("class_id <> row or rows > 1").checkpoint()
+    once = docs.join(found, row == found["row"], "left_anti")
+    repeated = docs.join(found.where("class_id = row"), row == found["row"], "left_semi")
     return once.select(docs.columns).union(repeated.select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 

@@ -138,6 +138,14 @@ def test_similar_texts_link_rows_without_an_id(spark):
     assert sorted((r["doc_id"] or 0, r["class_id"], r["n_links"]) for r in got) == [(0, 7, 2), (0, 7, 2), (7, 7, 2), (8, 8, 0)]
 
 
+def test_distinct_texts_judge_each_text_of_a_repeated_id(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = spark.createDataFrame([(1, text), (2, text + " x"), (2, "an unrelated text"), (3, "same"), (3, "same"), (None, text)],
+                                 "doc_id int, text string")
+    kept = [tuple(r) for r in corpus_pipeline.distinct_texts(spark, rows, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (2, "an unrelated text"), (3, "same"), (None, text)], key=str)
+
+
 def test_similar_texts_equal_all_pairs(spark):
     draw = random.Random(4)
     base = [[f"w{draw.randrange(500)}" for _ in range(60)] for _ in range(20)]
