@@ -22,9 +22,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def civil_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that people would more likely than not label toxic."""
+    """Drop documents whose score counts as toxic."""
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
-    return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
+    return docs.where(toxicity.toxicity(F.col("text"), model) < toxicity.TOXIC)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder(4) == 2
     model = toxicity.train(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:

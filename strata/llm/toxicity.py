@@ -34,6 +34,7 @@ ORNAMENT = re.compile(r"([^\w\s])\1\1+$")
 LAST_LETTER = "\u024f"  # the language model covers Latin letters; others count as one
 OTHER = "\uffff"
 KEEP_SYMBOL, READ_AS_LETTER, DROP_SEPARATOR, SHORTEN, JOIN_LETTERS = -12.0, -0.5, -0.3, -1.0, -0.7
+TOXIC = 0.3  # score from which a text counts as toxic
 RARE = -7.0  # log-probability below which a third equal letter looks like a stretched word
 
 

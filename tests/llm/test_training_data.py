@@ -83,6 +83,13 @@ def test_toxicity_sees_through_spelling(spark):
     assert restored[0] == "the blockhead sat" and restored[2] is None
 
 
+def test_texts_that_count_as_toxic_leave_the_corpus(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(i, "x", i / 10) for i in range(10)], "doc_id long, text string, score double")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr(toxicity, "toxicity", lambda text, model: F.col("score"))
+    assert {r["doc_id"] for r in corpus_pipeline.civil_texts(spark, rows, scratch).collect()} == {0, 1, 2}
+
+
 def test_byte_pairs_equal_the_tokenizers_library(spark):
     path = byte_pairs.vocabulary_path("byte_bpe_50k.json")
     draw, own = random.Random(1), Tokenizer.from_file(path)
