@@ -129,7 +129,7 @@ def find_secrets(docs: DataFrame, models: StringModels, text_column: str = "text
 
     Positions count code points from 0, the end is exclusive.  Spans of the fixed
     kinds are always kept and may overlap each other; ``random`` ones are added
-    where they touch none of them.  Null and empty texts have no spans.
+    unless fixed ones cover them completely.  Null and empty texts have no spans.
     """
     names = {kind: f"{into} {kind} {len(docs.columns)}" for kind in KINDS}
     patterns = {kind: pattern for kind, (pattern, _, _) in FIXED.items()} | {RANDOM: TOKEN}
@@ -138,10 +138,15 @@ def find_secrets(docs: DataFrame, models: StringModels, text_column: str = "text
     fixed = F.concat(*[positions(text, F.col(names[kind]), kind, pattern, group, at_least(least))
                        for kind, (pattern, group, least) in FIXED.items()])
     random = positions(text, F.col(names[RANDOM]), RANDOM, TOKEN, 0, lambda value: log_ratio(value, models) >= models.least)
-    both = cut.withColumns({names["assign"]: fixed, names[RANDOM]: random}).drop(names["access"], names["hex"])
+    both = cut.withColumns({names["assign"]: F.array_sort(fixed), names[RANDOM]: random}).drop(names["access"], names["hex"])
     fixed, random = F.col(names["assign"]), F.col(names[RANDOM])
-    alone = F.filter(random, lambda r: ~F.exists(fixed, lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))
-    return both.withColumn(into, F.array_sort(F.concat(fixed, alone))).drop(names["assign"], names[RANDOM])
+
+    def covered(r: Column) -> Column:
+        """Whether the fixed spans, which are sorted, reach from its start to its end without a gap."""
+        return F.aggregate(fixed, r["start"], lambda at, f: F.when(f["start"] <= at, F.greatest(at, f["end"])).otherwise(at)) >= r["end"]
+
+    more = F.filter(random, lambda r: ~covered(r))
+    return both.withColumn(into, F.array_sort(F.concat(fixed, more))).drop(names["assign"], names[RANDOM])
 
 
 def masked(text: Column, secrets: Column, mask: str = MASK) -> Column:

@@ -138,6 +138,16 @@ def test_secrets(spark, docs):
     assert spans[4] == ([], None) and spans[5] == ([], "") and spans[6][0] == []
 
 
+def test_secrets_that_a_pattern_covers_in_part(spark):
+    digits, rest = hashlib.sha256(b"made up").hexdigest(), "Zk8dQ2xLp9VbT4mW"  # no real key
+    words = [(w, False) for w in ENGLISH + GERMAN] + [(hashlib.sha256(str(i).encode()).hexdigest(), True) for i in range(50)]
+    models = secret_scan.train(spark.createDataFrame(words, "token string, random boolean"))
+    rows = spark.createDataFrame([(f"a key-{digits}-{rest} b {digits} c",)], "text string")
+    found = secret_scan.find_secrets(rows, models).select("secrets", secret_scan.masked(F.col("text"), F.col("secrets")).alias("masked")).first()
+    assert [(s["kind"], s["start"], s["end"]) for s in found["secrets"]] == [("random", 2, 87), ("hex", 6, 70), ("hex", 90, 154)]
+    assert found["masked"] == "a [SECRET] b [SECRET] c"
+
+
 def test_similar_texts_link_rows_without_an_id(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = spark.createDataFrame([(None, text + " x"), (None, text + " x"), (7, text), (8, "something else")], "doc_id int, text string")
