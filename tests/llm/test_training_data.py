@@ -244,6 +244,13 @@ def test_nearest_vectors_are_exact(vectors):
     assert nearest_vectors.nearest(vectors.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_nearest_vectors_search_all_rows_of_a_repeated_id(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (1, [3.0, 0.0]), (0, [2.0, 0.0]), (2, [1.5, 0.0]), (2, [1.5, 0.0])],
+                                 "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest(rows, F.col("vec_id") == 2, k=4, scale=2)
+    assert sorted(map(tuple, found.collect())) == [(2, 1, 1, 18), (2, 2, 0, 12), (2, 3, 2, 9), (2, 4, 0, 6)]
+
+
 def test_flow_moves_no_more_than_it_must():
     flow = resharding.cheapest_flow([90, 10, 20], [40, 40, 40])
     assert [sum(row) for row in flow] == [90, 10, 20] and [flow[i][i] for i in range(3)] == [40, 10, 20]
