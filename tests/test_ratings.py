@@ -104,5 +104,5 @@ def test_late_ratings_over_many_ranges(spark):
     offsets = [0, 5, 3, 10, 2, 11, 11, 1, 30, 29]
     rows = [(i, base + dt.timedelta(hours=h)) for i, h in enumerate(offsets)]
     docs = spark.createDataFrame(rows, "rating_id BIGINT, rated_at TIMESTAMP")
-    got = sorted((r.rating_id, r.lateness_seconds) for r in ratings.late_ratings(docs, ranges=4).collect())
+    got = sorted((r.rating_id, r.lateness_seconds) for r in ratings.late_ratings(docs, range_rows=3).collect())
     assert got == [(2, 7200), (4, 28800), (7, 36000)]
