@@ -16,12 +16,12 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from strata.llm.words import WordTable, slices, strings
+from strata.llm.words import WordTable, text_slices
 
 # The usual byte-level pattern; words come first, as they are the most frequent and start like nothing else here.
 PATTERN = regex.compile(
@@ -78,7 +78,7 @@ class BytePairs:
         self.pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
         self.pair_ranks = np.append(np.array([r for r, _ in self.merge_rank.values()], np.int64)[order], NEVER)
         self._index_tokens(vocab.values())
-        self.words = WordTable(self._encode_words, 500_000)
+        self.words = WordTable(self._encode_words)
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.own_splitter = None
 
@@ -234,24 +234,28 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_decode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
-    """``struct(ids array<int>, decoded string)`` of a text column.
+def encode_decode(docs: DataFrame, vocabulary: str, text_column: str = "text", into: str = "coded") -> DataFrame:
+    """Add column ``into``: ``struct(ids array<int>, decoded string)`` of every whole text.
 
     ``vocabulary`` is the path of a byte-level BPE file, read on the driver and
     sent to the workers.  Null and empty texts have no ids and decode to "".
+    Repeated rows stay.  Rows are sent on in slices of bounded size; a very long
+    text is a slice of its own.
     """
     with open(vocabulary, encoding="utf-8") as f:
-        definition = spark.sparkContext.broadcast(f.read())
+        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    coded = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairs(definition.value)
-        for batch in batches:
-            texts, ids, decoded = batch.tolist(), [], []
-            for a, b in slices(texts):
-                found = codec.encode(texts[a:b])
-                ids += found
-                decoded += map(codec.decode, found)
-            yield pd.DataFrame({"ids": ids, "decoded": strings(decoded)})
+        for rows, texts in text_slices(batches, text_column):
+            found = codec.encode(texts)
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))
+            decoded = pa.array(map(codec.decode, found), pa.string(), size=len(found))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.StructArray.from_arrays([ids, decoded], fields=list(coded))],
+                                             schema=rows.schema.append(pa.field(into, coded)))
 
-    return run(text)
+    kept = docs.drop(into)
+    schema = T.StructType([*kept.schema, T.StructField(into, T._parse_datatype_string("ids array<int>, decoded string"))])
+    return kept.mapInArrow(run, schema)

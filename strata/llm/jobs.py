@@ -29,9 +29,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    docs = read_table(spark, folder, "documents")
-    coded = byte_pairs.encode_decode(spark, F.col("text"), byte_pairs.vocabulary_path("byte_bpe_50k.json"))
-    return docs.select("doc_id", coded.alias("coded")).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return byte_pairs.encode_decode(docs, byte_pairs.vocabulary_path("byte_bpe_50k.json")).select(
         "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("coded.ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -90,8 +90,8 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.as_printed = {byte: char for char, byte in printable_bytes().items()}
-        self.words = LazyTable(self._encode, 500_000)
-        self.runs = LazyTable(self._encode_run, 500_000)
+        self.words = LazyTable(self._encode, 200_000)
+        self.runs = LazyTable(self._encode_run, 200_000)
         self.end = np.array([end_id], "<u4").tobytes()
 
     def _encode(self, word: str) -> bytes:

@@ -173,10 +173,12 @@ def count_letters(docs: DataFrame) -> dict[str, float]:
     """Letter trigrams of all texts in column ``text``; their number is bounded by the Latin letters."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words: Counter = Counter()
-            for text in batch.text:
-                words.update(split_words(text))
-            yield letter_counts(words)
+            texts = batch.text.tolist()
+            for a, b in slices(texts, 1_000_000):
+                words: Counter = Counter()
+                for text in texts[a:b]:
+                    words.update(split_words(text))
+                yield letter_counts(words)
 
     counted = docs.select("text").mapInPandas(run, "gram long, n double").groupBy("gram").agg(F.sum("n").alias("n"))
     return {"".join(chr(r["gram"] >> k & 0x1FFFFF) for k in (42, 21, 0)): r["n"] for r in counted.collect()}

@@ -6,9 +6,13 @@ as long as the worker.  Words are cut at blanks, tabs and line ends.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from sys import getsizeof
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def split_words(text: str | None) -> list[str]:
@@ -24,20 +28,26 @@ def strings(values: Iterable[str | None]) -> pd.Series:
 
 
 class WordTable(dict):
-    """Results by word, filled in bulk by ``compute`` and emptied when it outgrows ``limit``."""
+    """Results by word, filled in bulk by ``compute`` and emptied when it outgrows ``limit`` bytes."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 400_000):
+    SLOT = 100  # bytes that an entry takes besides its word and result
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 30_000_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        self.held = 0
 
     def learn(self, texts: list[list[str]]) -> None:
         """Make sure that every word of ``texts`` has its result."""
-        if len(self) > self.limit:
+        if self.held > self.limit:
             self.clear()
+            self.held = 0
         missing = [word for word in set().union(*texts) if word not in self]
         if missing:
-            self.update(zip(missing, self.compute(missing)))
+            found = list(self.compute(missing))
+            self.update(zip(missing, found))
+            self.held += sum(map(getsizeof, missing)) + sum(map(getsizeof, found)) + self.SLOT * len(missing)
 
 
 class LazyTable(dict):
@@ -57,7 +67,7 @@ class LazyTable(dict):
             self.clear()
 
 
-def slices(texts: list, characters: int = 2_000_000) -> Iterable[tuple[int, int]]:
+def slices(texts: list, characters: int = 250_000) -> Iterable[tuple[int, int]]:
     """Ranges of a batch that hold about ``characters`` each, so that work space stays bounded."""
     start, size = 0, 0
     for i, text in enumerate(texts):
@@ -67,3 +77,17 @@ def slices(texts: list, characters: int = 2_000_000) -> Iterable[tuple[int, int]
             start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 250_000) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Consecutive rows of Arrow batches whose texts take about ``size`` bytes, with these texts; one long text stays whole."""
+    for batch in batches:
+        at = batch.schema.get_field_index(column)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = int(ends[start - 1]) if start else 0
+            stop = max(int(np.searchsorted(ends, before + size)), start) + 1
+            part = batch.slice(start, stop - start)
+            yield part, part.column(at).to_pylist()
+            start = stop

@@ -96,7 +96,7 @@ def test_byte_pairs_equal_the_tokenizers_library(spark):
     texts = ["", "<|endoftext|>a<|endoftext|>", "a" * 3000, "don't 　stop\u0085\x1c x", "日本語😀 العربية"]
     texts += ["".join(draw.choices("ab etaoin'0.,\n\té😀中", k=draw.choice([3, 9, 40]))) for _ in range(2000)]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate([None, *texts])], "i int, text string")
-    got = rows.select("i", byte_pairs.encode_decode(spark, F.col("text"), path).alias("c")).orderBy("i").collect()
+    got = byte_pairs.encode_decode(rows, path, into="c").orderBy("i").collect()
     assert (got[0]["c"]["ids"], got[0]["c"]["decoded"]) == ([], "")
     for text, row in zip(texts, got[1:]):
         assert row["c"]["ids"] == own.encode(text, add_special_tokens=False).ids and row["c"]["decoded"] == text
