@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_pairs, language_id, nearest_vectors, packing, resharding, secret_scan, similar_texts,
-                        similar_vectors, toxicity)
+from strata.llm import (byte_pairs, filter_audit, language_id, license_scan, nearest_vectors, packing, resharding, secret_scan,
+                        similar_texts, similar_vectors, token_alignment, toxicity)
 from strata.sources.tables import read_table
 
 
@@ -93,3 +93,41 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
     return moved.rows.select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document: places of the fixed phrases, and the labels that all rules find."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = license_scan.find_licenses(docs)
+    fixed = F.filter("licenses", lambda d: d["firm"])
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda d: d["label"]))), ",")
+
+    return found.select(
+        "doc_id", license_scan.word_count(F.col("text")).alias("n_words"), F.size(fixed).cast("long").alias("n_base"),
+        F.array_min(F.transform(fixed, lambda d: d["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(fixed, lambda d: d["start"])).cast("long").alias("last_word"),
+        labels(fixed).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        license_scan.certainty(F.col("licenses")).alias("score"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source's documents, in all 120 orders."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual each correspondence is."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = token_alignment.align(docs, byte_pairs.vocabulary_path("byte_bpe_50k.json"), byte_pairs.vocabulary_path("piece_bpe_32k.model"))
+
+    def ids(side: Column) -> Column:
+        return F.array_join(side, ",")
+
+    written = F.array_join(F.transform("aligned.groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    digest = F.when(F.size("aligned.groups") > 0, F.sha2(written.cast("binary"), 256)).otherwise("")
+    scored = token_alignment.link_scores(found.select(
+        "doc_id", "aligned.n_a", "aligned.n_b", F.size("aligned.groups").cast("long").alias("n_groups"),
+        digest.alias("groups_sha256"), "aligned.links"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
