@@ -18,20 +18,20 @@ from strata.session import checkpoint_root, settings
 
 STEPS_SQL = """
 WITH RECURSIVE steps AS (
-    SELECT part, cells, '' AS filter_order, 0 AS applied, 0 AS step,
+    SELECT part, cells, filters, '' AS filter_order, 0 AS applied, 0 AS step,
            0L AS kept, 0L AS removed, 0L AS redundant, 0L AS unique_fails, 0L AS good_lost, 0L AS toxic_lost
     FROM {cells}
     UNION ALL
-    SELECT s.part, s.cells, s.filter_order || f.letter, s.applied | f.bit, s.step + 1,
+    SELECT s.part, s.cells, s.filters, s.filter_order || f.letter, s.applied | f.bit, s.step + 1,
            aggregate(s.cells, 0L, (n, c) -> n + if(c.mask & (s.applied | f.bit) = 0, c.documents, 0L)),
            aggregate(s.cells, 0L, (n, c) -> n + if(c.mask & f.bit <> 0 AND c.mask & s.applied = 0, c.documents, 0L)),
            aggregate(s.cells, 0L, (n, c) -> n + if(c.mask & f.bit <> 0 AND c.mask & s.applied <> 0, c.documents, 0L)),
            aggregate(s.cells, 0L, (n, c) -> n + if(c.mask = f.bit, c.documents, 0L)),
            aggregate(s.cells, 0L, (n, c) -> n + if(c.mask & f.bit <> 0 AND c.mask & s.applied = 0, c.good, 0L)),
            aggregate(s.cells, 0L, (n, c) -> n + if(c.mask & f.bit <> 0 AND c.mask & s.applied = 0, c.toxic, 0L))
-    FROM steps s JOIN {filters} f ON s.applied & f.bit = 0
+    FROM steps s LATERAL VIEW explode(filter(s.filters, f -> s.applied & f.bit = 0)) AS f
 )
-SELECT * EXCEPT (cells, applied) FROM steps WHERE step > 0
+SELECT * EXCEPT (cells, filters, applied) FROM steps WHERE step > 0
 """
 
 
@@ -101,10 +101,10 @@ def audit_filters(docs: DataFrame, labels: DataFrame, filters: Mapping[str, Colu
     filters = text_filters(F.col(text_column)) if filters is None else filters
     letters = [*filters, copies]
     cells = mask_cells(docs, labels, filters, part_column, id_column, text_column).groupBy("part").agg(
-        F.collect_list(F.struct("mask", "documents", "good", "toxic")).alias("cells"))
-    bits = spark.createDataFrame([(letter, 1 << k) for k, letter in enumerate(letters)], "letter string, bit int")
+        F.collect_list(F.struct("mask", "documents", "good", "toxic")).alias("cells")).checkpoint()
+    bits = F.array(*[F.struct(F.lit(letter).alias("letter"), F.lit(1 << k).alias("bit")) for k, letter in enumerate(letters)])
     with settings(spark, {"spark.sql.cteRecursionRowLimit": "-1"}):  # rows grow with the number of parts
-        steps = spark.sql(STEPS_SQL, cells=cells, filters=bits).checkpoint()
+        steps = spark.sql(STEPS_SQL, cells=cells.withColumn("filters", bits)).checkpoint()
     orders = steps.where(F.col("step") == len(letters)).select(
         "part", F.col("filter_order").alias("whole"), F.explode(F.sequence(F.lit(1), F.lit(len(letters)))).alias("upto"))
     joined = orders.join(steps.withColumnRenamed("part", "of"), (F.col("part") == F.col("of"))
