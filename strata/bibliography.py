@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.xml_text import hide_sections, xml_text
 from strata.operators.components import connected_components
 from strata.operators.pagerank import prepare_graph, run_pagerank
 from strata.session import checkpoint_root
@@ -64,11 +65,45 @@ def rejects(records: DataFrame) -> DataFrame:
                     F.lit("missing_key").alias("reason")))
 
 
+def record_faults(records: DataFrame) -> DataFrame:
+    """What is wrong with records that have a ``bad_year`` column: ``dump, seq, pos, kind, fault, value``.
+
+    ``missing_key`` is an article or inproceedings without a usable key, ``bad_year`` a
+    year of any record that isn't a number; a record may have both.
+    """
+    keyless = F.when(F.col("kind").isin(*KEPT_KINDS) & ~has_key(), F.struct(F.lit("missing_key").alias("fault"), F.lit(None).cast("string").alias("value")))
+    year = F.when(F.col("bad_year").isNotNull(), F.struct(F.lit("bad_year").alias("fault"), F.col("bad_year").alias("value")))
+    return records.select("dump", "seq", "pos", "kind", F.explode(F.array_compact(F.array(keyless, year))).alias("f")).select(
+        "dump", "seq", "pos", "kind", "f.*")
+
+
+def stored_changes(stored: DataFrame, current: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Rows of the stored table ``name`` that the current one has lost or gives differently.
+
+    ``status`` is ``withdrawn`` or ``changed``; three flags say which fields differ,
+    where NULL equals only NULL.  Tables without further fields can't change.
+    """
+    fields = [c for c in stored.columns if c not in keys]
+    now = current.select(*keys, F.struct(F.lit(1), *fields).alias("now"))
+    flags = [~F.col(f).eqNullSafe(F.col("now")[f]) for f in fields] or [F.lit(False)] * 3
+    found = stored.join(now, keys, "left").withColumn("status", F.when(F.col("now").isNull(), "withdrawn").when(
+        flags[0] | flags[1] | flags[2], "changed")).where("status is not null")
+    return found.select(
+        F.lit(name).alias("table_name"), "pubkey", (F.col("author") if "author" in keys else F.lit(None).cast("string")).alias("author"), "status",
+        *[F.when(F.col("status") == "changed", flag).alias(f) for flag, f in zip(flags, ("title_differs", "venue_differs", "year_differs"))])
+
+
+def publications_with_authors(publications: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Publications with their authors' names in order; an empty list if there are none."""
+    listed = pairs.groupBy("pubkey").agg(F.array_sort(F.collect_set("author")).alias("authors"))
+    return publications.join(listed, "pubkey", "left").select(
+        "kind", "pubkey", "title", "venue", "year", F.coalesce("authors", F.array().cast("array<string>")).alias("authors"))
+
+
 def author_name_decode(raw_authors: DataFrame) -> DataFrame:
     """Distinct raw author texts with their decoded name and occurrence count."""
-    from strata.functions.xml_text import xml_text
     return (raw_authors.groupBy("raw").agg(F.count(F.lit(1)).alias("occurrences"))
-            .select("raw", xml_text(F.col("raw")).alias("name"), "occurrences"))
+            .select("raw", xml_text(hide_sections(F.col("raw"))).alias("name"), "occurrences"))
 
 
 def duplicate_pubkeys(records: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ _DECIMAL = r"^#0*([0-9]{1,7});"
 _HEX = r"^#[xX]0*([0-9A-Fa-f]{1,6});"
 _TAG = r"<[^>]*>"
 
+# Markup in comments and CDATA sections is no markup: it hides behind private characters until tags are found.
+_SECTION = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+_HIDDEN = {"<": "\ue000", ">": "\ue001", "&": "\ue002"}
+_HIDDEN_MARKS = "(?s)\ue000!--.*?--\ue001|\ue000!\\[CDATA\\[|\\]\\]\ue001"
+
 
 def _reference_map() -> Column:
     pairs = []
@@ -74,6 +79,23 @@ def strip_tags(text: Column) -> Column:
     return F.regexp_replace(text, _TAG, "")
 
 
+def hide_sections(text: Column) -> Column:
+    """The text with the markup inside its comments and CDATA sections hidden from patterns."""
+    hidden = F.zip_with(F.split(text, _SECTION, -1), F.regexp_extract_all(text, F.lit(_SECTION), 0), lambda before, section: F.concat(
+        before, F.coalesce(F.translate(section, "".join(_HIDDEN), "".join(_HIDDEN.values())), F.lit(""))))
+    return F.when(F.instr(text, "<!") > 0, F.array_join(hidden, "")).otherwise(text)
+
+
+def show_sections(text: Column) -> Column:
+    """Undo :func:`hide_sections`."""
+    for mark, hidden in _HIDDEN.items():
+        text = F.replace(text, F.lit(hidden), F.lit(mark))
+    return text
+
+
 def xml_text(raw: Column) -> Column:
-    """Element content as text: tags removed, references decoded, edges trimmed."""
-    return trim_space(decode_references(strip_tags(raw)))
+    """Element content as text: tags and comments removed, references decoded, edges trimmed.
+
+    CDATA sections keep their text as it is, if :func:`hide_sections` went before.
+    """
+    return trim_space(show_sections(decode_references(F.regexp_replace(strip_tags(raw), _HIDDEN_MARKS, ""))))

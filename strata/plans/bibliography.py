@@ -13,10 +13,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata import author_names
 from strata import bibliography as bib
 from strata.session import checkpoint_root, work_dir
 from strata.sinks import path_exists, write_and_read, write_table
 from strata.sources.tables import read_table
+from strata.sources.xml_files import read_xml_chunks
 from strata.sources.xml_records import parse_records, raw_author_texts
 
 STORED_KEYS = {"articles": ["pubkey"], "inproceedings": ["pubkey"],
@@ -28,8 +30,11 @@ def _chunks(spark: SparkSession, folder: str) -> DataFrame:
 
     Parsing costs far more than reading, so it pays for a dump in few large splits.
     """
-    chunks = read_table(spark, folder, "pub_xml").select("seq", "chunk")
-    partitions = spark.conf.get("strata.parse.partitions", None)
+    return _spread(read_table(spark, folder, "pub_xml").select("seq", "chunk"))
+
+
+def _spread(chunks: DataFrame) -> DataFrame:
+    partitions = chunks.sparkSession.conf.get("strata.parse.partitions", None)
     return chunks.repartition(int(partitions)) if partitions else chunks
 
 
@@ -160,8 +165,12 @@ def load_bibliography(spark: SparkSession, chunks: DataFrame, target: str) -> Da
     Returns ``(table_name, rows_before, rows_added, rows_after)``.
     """
     checkpoint_root(spark)
+    return load_records(spark, parse_records(_spread(chunks)).checkpoint(eager=True), target)
+
+
+def load_records(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
+    """The loading job for records that are parsed and stored already, as they are read several times."""
     create_tables(spark, target)
-    records = parse_records(chunks).checkpoint(eager=True)
     _append_new_rejects(spark, bib.rejects(records), f"{target}/rejects")
     candidates = {"articles": bib.articles(records), "inproceedings": bib.inproceedings(records),
                   "authorship": bib.authorship(records)}
@@ -178,6 +187,53 @@ def load_bibliography(spark: SparkSession, chunks: DataFrame, target: str) -> Da
         result, "table_name STRING, rows_before BIGINT, rows_added BIGINT, rows_after BIGINT")
 
 
+def load_bibliography_strict(spark: SparkSession, chunks: DataFrame, target: str) -> DataFrame:
+    """Load the dumps without a single fault into the stored tables under ``target``; return all faults of the others.
+
+    Every record is checked before any is stored, and a dump with a fault adds no
+    row.  Returns ``bibliography.record_faults``; without faults it is empty.
+    """
+    checkpoint_root(spark)
+    records = parse_records(_spread(chunks), bad_years=True).checkpoint(eager=True)
+    faults = bib.record_faults(records)
+    faulty = faults.select(F.col("dump").alias("faulty")).distinct()
+    sound = records.join(faulty, F.col("dump").eqNullSafe(F.col("faulty")), "left_anti").drop("bad_year")
+    load_records(spark, sound, target)
+    return faults
+
+
+def bibliography_from_files(spark: SparkSession, path: str | list[str], out: str | None = None) -> DataFrame:
+    """Read XML dump files of any size into tables; return the publications with their authors.
+
+    Files count in the order of their paths, so the first record of a key is that of
+    the first file.  ``out`` must be new; it gets ``articles``, ``inproceedings``,
+    ``authorship`` and ``rejects``.
+    """
+    checkpoint_root(spark)
+    out = out or work_dir(spark, "bibliography")
+    records = parse_records(_spread(read_xml_chunks(spark, path))).checkpoint(eager=True)
+    write_table(bib.rejects(records), f"{out}/rejects")
+    placed = records.withColumn("seq", F.struct("dump", "seq"))
+    pairs = write_and_read(spark, bib.authorship(placed), f"{out}/authorship")
+    venues = {"article": ("articles", "journal"), "inproceedings": ("inproceedings", "booktitle")}
+    tables = [write_and_read(spark, rows, f"{out}/{name}").select(F.lit(kind).alias("kind"), "pubkey", "title", F.col(venue).alias("venue"), "year")
+              for (kind, (name, venue)), rows in zip(venues.items(), (bib.articles(placed), bib.inproceedings(placed)))]
+    return bib.publications_with_authors(tables[0].union(tables[1]), pairs)
+
+
+def stored_bibliography_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that the dump no longer has, or has with another title, venue or year."""
+    records = _parsed_once(spark, folder)
+    current = {"articles": bib.articles(records), "inproceedings": bib.inproceedings(records), "authorship": bib.authorship(records)}
+    parts = [bib.stored_changes(read_table(spark, folder, f"stored_{name}"), rows, name, STORED_KEYS[name]) for name, rows in current.items()]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
+def author_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that are spelled alike and share a publication or a coauthor."""
+    return author_names.merge_candidates(authorship(spark, folder))
+
+
 def export_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
                 key_columns: list[str], batch_rows: int = 10_000) -> int:
     """Append ``df`` to a database table, committing about every ``batch_rows`` rows.

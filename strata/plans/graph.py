@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import graph
+from strata.operators import distances
 from strata.operators.pagerank import RankGraph, initial_ranks, prepare_graph, round_summary, step
 from strata.session import work_dir
 from strata.sinks import path_exists, write_and_read, write_table
@@ -195,3 +196,8 @@ def numbered_line_scan(spark: SparkSession, path: str) -> DataFrame:
 def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of titled pages that link to each other, with link counts each way."""
     return graph.reciprocal_links(_pages(spark, folder), _edges(spark, folder))
+
+
+def link_distances(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
+    """Fewest clicks from the page ``start`` to every titled page."""
+    return distances.link_distances(_pages(spark, folder), _edges(spark, folder), start)

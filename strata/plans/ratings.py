@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata import rating_model, ratings
+from strata import film_overlap, rating_model, ratings
 from strata.session import checkpoint_root, work_dir
 from strata.sinks import write_and_read, write_table
+from strata.sources.json_documents import read_json_documents
 from strata.sources.tables import table_path
 
 GENRE_FLAGS = ["unknown", "Action", "Adventure", "Animation", "Children", "Comedy", "Crime",
@@ -50,6 +51,25 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.distinct_rating_documents(read_ratings(spark, folder))
 
 
+def ratings_from_json(spark: SparkSession, path: str | list[str], out: str | None = None) -> DataFrame:
+    """Rating documents from JSON lines, with the names of their genres; malformed lines are kept and set aside.
+
+    ``out`` must be new; it gets ``documents``, which is returned, and ``rejects``.
+    """
+    out = out or work_dir(spark, "rating_documents")
+    docs = read_json_documents(spark, path, RATING_SCHEMA)
+    genres = F.when(F.col("malformed").isNull(), F.array_sort(ratings.true_genres(GENRE_FLAGS)))
+    read = write_and_read(spark, docs.select("rating_id", "user_id", "age", "movie_id", "movie_title", "release_date", genres.alias("genres"),
+                                             "rating", "rated_at", "summary", "malformed"), f"{out}/documents")
+    write_table(read.where("malformed is not null").select("malformed"), f"{out}/rejects")
+    return read
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten films whose fans overlap most with each film's own."""
+    return film_overlap.similar_movies(read_ratings(spark, folder))
+
+
 def count_genre_year(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.count_genre_year(read_ratings(spark, folder))
 

@@ -64,11 +64,14 @@ def flag(genre: str) -> Column:
     return F.coalesce(F.col("genre").getField(genre), F.lit(False))
 
 
+def true_genres(names: list[str]) -> Column:
+    """The names of the flags that are true."""
+    return F.filter(F.array(*[F.when(flag(g), F.lit(g)) for g in names]), lambda x: x.isNotNull())
+
+
 def with_true_genres(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     """One row per document and genre whose flag is true, as column ``genre_name``."""
-    names = names or genre_names(df)
-    tags = F.filter(F.array(*[F.when(flag(g), F.lit(g)) for g in names]), lambda x: x.isNotNull())
-    return df.withColumn("genre_name", F.explode(tags))
+    return df.withColumn("genre_name", F.explode(true_genres(names or genre_names(df))))
 
 
 def age_band() -> Column:
@@ -273,8 +276,7 @@ def genre_pair_counts(docs: DataFrame) -> DataFrame:
     one per pair of declared genres) without any join.  ``genre_a < genre_b``.
     """
     names = genre_names(docs)
-    tags = F.array_sort(F.filter(F.array(*[F.when(flag(g), F.lit(g)) for g in names]),
-                                 lambda x: x.isNotNull()))
+    tags = F.array_sort(true_genres(names))
     pairs = F.flatten(F.transform(
         tags, lambda x, i: F.transform(F.slice(tags, i + 2, F.greatest(F.size(tags) - i - 1, F.lit(0))),
                                        lambda y: F.struct(x.alias("genre_a"), y.alias("genre_b")))))

@@ -17,13 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.xml_text import decode_references, xml_text
+from strata.functions.xml_text import decode_references, hide_sections, show_sections, xml_text
 
 # Attributes: quoted values may hold any character, '>' included.
 _ATTRIBUTES = r"""\s(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+"""
 # A record: element name, attributes, and content up to the matching close tag unless it closes itself.
 _RECORD = rf"(?s)<([A-Za-z_][A-Za-z0-9_.:-]*+)({_ATTRIBUTES})?(?:/>|>(.*?)</\1\s*>)"
-_COMMENT = r"(?s)<!--.*?-->"
 _KEY_DOUBLE = r"""(?:^|\s)key\s*=\s*"([^"]*)\""""
 _KEY_SINGLE = r"""(?:^|\s)key\s*=\s*'([^']*)'"""
 
@@ -38,13 +37,13 @@ def chunk_text(chunk: Column, encoding: str = "ISO-8859-1") -> Column:
 
 
 def record_elements(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-8859-1") -> DataFrame:
-    """One row per record element: ``seq, pos, kind, attrs, body``.
+    """One row per record element: ``seq, pos, kind, attrs, body``, with comments and CDATA sections hidden.
 
     ``pos`` is the 0-based order of the record within its chunk.  The root
     element's tags are removed first, so a chunk holding a whole small document
     still yields its records.
     """
-    text = F.regexp_replace(chunk_text(F.col("chunk"), encoding), _COMMENT, "")
+    text = hide_sections(chunk_text(F.col("chunk"), encoding))
     text = F.regexp_replace(text, rf"</?{root}(\s[^>]*)?>", "")
     dump = ["dump"] if "dump" in chunks.columns else []
     found = chunks.select(
@@ -72,7 +71,7 @@ def _all(body: Column, name: str) -> Column:
     return F.regexp_extract_all(body, F.lit(element_pattern(name)), 1)
 
 
-def parse_records(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-8859-1") -> DataFrame:
+def parse_records(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-8859-1", bad_years: bool = False) -> DataFrame:
     """Publication records of every kind, with decoded text fields.
 
     Columns: ``seq, pos, kind, pubkey, title, journal, booktitle, year, authors``.
@@ -80,7 +79,8 @@ def parse_records(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-88
     ``proceedings``); title, journal and booktitle are the last element of that
     name; ``year`` is the trimmed year text as INT when it is only digits.  Chunks
     with a ``dump`` column give records with one, in front.
-    Missing elements are NULL; empty ones stay empty.
+    Missing elements are NULL; empty ones stay empty.  With ``bad_years`` a last column
+    ``bad_year`` has the text of the last year element that is neither empty nor digits.
 
     All texts of a record are decoded by one ``transform`` over one array (the
     four scalar fields, then the names), which keeps the generated code small.
@@ -89,8 +89,10 @@ def parse_records(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-88
     last = [F.try_element_at(_all(body, name), F.lit(-1)) for name in ("title", "journal", "booktitle", "year")]
     names = F.when(F.col("kind") == "proceedings", _all(body, "editor")).otherwise(_all(body, "author"))
     dump = ["dump"] if "dump" in chunks.columns else []
+    wrong = F.filter(F.transform(_all(body, "year"), xml_text), lambda y: ~y.rlike("^[0-9]*$"))
+    faults = [F.try_element_at(wrong, F.lit(-1)).alias("bad_year")] if bad_years else []
     decoded = (record_elements(chunks, root, encoding)
-               .select(*dump, "seq", "pos", "kind", _key(F.col("attrs")).alias("pubkey"),
+               .select(*faults, *dump, "seq", "pos", "kind", _key(F.col("attrs")).alias("pubkey"),
                        F.transform(F.concat(F.array(*last), names), xml_text).alias("texts")))
     year_text = F.col("texts")[3]
     return decoded.select(
@@ -100,6 +102,7 @@ def parse_records(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO-88
         F.col("texts")[2].alias("booktitle"),
         F.when(year_text.rlike(r"^[0-9]+$"), year_text.try_cast("int")).alias("year"),
         F.slice("texts", 5, F.greatest(F.size("texts") - 4, F.lit(0))).alias("authors"),
+        *["bad_year" for _ in faults],
     )
 
 
@@ -107,4 +110,4 @@ def raw_author_texts(chunks: DataFrame, root: str = "dblp", encoding: str = "ISO
     """Every author element's content as written (not decoded, not trimmed): ``raw``."""
     elems = record_elements(chunks, root, encoding)
     return elems.select(F.explode(F.regexp_extract_all("body", F.lit(element_pattern("author")), 1))
-                        .alias("raw"))
+                        .alias("raw")).select(show_sections(F.col("raw")).alias("raw"))
