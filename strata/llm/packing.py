@@ -13,22 +13,31 @@ last few, whose lengths are powers of two and which need no padding either.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from strata.llm.byte_pairs import printable_bytes
-from strata.llm.words import LazyTable, slices, split_words
+from strata.llm.words import LazyTable, split_words, text_slices
 
 # Printable ASCII and Latin letters, whose classes and lower case need no Unicode tables; "<" may start a special token.
 PLAIN = re.compile(r"[!-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]*")
-# How the tokenizer cuts such words once they are in lower case: endings, digits, marks, letters.
+# The rules of tokenizers whose tokens don't depend on neighbouring words, and which drop white space and case.
+WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+# How they cut words once these are in lower case: endings, digits, marks, letters.
 RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[!-/:-@\[-`{-~]+|[^!-@\[-`{-~]+")
 PIECES = ("start long, length long, token_ids binary, doc_tokens long, sequence_id long, "
           "offset long, sequence_tokens long")
@@ -75,11 +84,12 @@ def pack(lengths: list[int], context: int) -> tuple[list[tuple[int, int, int, in
     return pieces, sizes
 
 
-class WordTokenizer:
-    """Token ids by word, for tokenizers that drop white space between words.
+class DocumentTokenizer:
+    """Token ids of documents.
 
-    Words of plain characters are cut into runs here, and each distinct run goes
-    to the tokenizer's model once; all other words go through the whole tokenizer.
+    Under ``WORD_RULES`` each distinct word is encoded once: words of plain characters
+    are cut into runs here, and each distinct run goes to the tokenizer's model once; all
+    other words go through the whole tokenizer.  Under other rules whole texts do.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -88,6 +98,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        spec = json.loads(definition)
+        self.by_word = all(spec.get(part) == rule for part, rule in WORD_RULES.items())
         self.model = self.tokenizer.model
         self.as_printed = {byte: char for char, byte in printable_bytes().items()}
         self.words = LazyTable(self._encode, 200_000)
@@ -106,6 +118,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, with the end id behind them."""
+        if not self.by_word:
+            return [array("I", self.tokenizer.encode(t or "", add_special_tokens=False).ids).tobytes() + self.end for t in texts]
         self.words.trim()
         self.runs.trim()
         return [b"".join(map(self.words.__getitem__, split_words(t))) + self.end for t in texts]
@@ -118,8 +132,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
     One row per piece: the document's id, ``start`` and ``length`` within the
     document, its ``token_ids`` (little-endian, 32 bits each), the document's
     ``doc_tokens``, and ``sequence_id``, ``offset`` and ``sequence_tokens``.
-    ``vocabulary`` is the path of a ``tokenizers`` file whose words do not depend
-    on their neighbours; it is read on the driver.  A null or empty text is just
+    ``vocabulary`` is the path of a ``tokenizers`` file, read on the driver.  A null or empty text is just
     the end id.  Rows that share an id, null included, stay documents of their own.
     Other columns are ignored.  ``context`` must be a power of two.
     """
@@ -127,35 +140,34 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
 
-    def packed(ids: list, tokens: list[bytes], first: int) -> tuple[pd.DataFrame, int]:
+    def packed(ids: list, tokens: list[bytes], first: int, id_type: pa.DataType) -> tuple[pa.RecordBatch, int]:
         pieces, sizes = pack([len(t) // 4 for t in tokens], context)
-        out = pd.DataFrame(pieces, columns=["doc", "start", "length", "sequence", "offset"])
-        return pd.DataFrame({
-            "id": [ids[d] for d in out.doc],
-            "start": out.start, "length": out.length,
-            "token_ids": [tokens[d][4 * s:4 * (s + n)] for d, s, n, _, _ in pieces],
-            "doc_tokens": [len(tokens[d]) // 4 for d in out.doc],
-            "sequence_id": out.sequence + first, "offset": out.offset,
-            "sequence_tokens": [sizes[s] for s in out.sequence],
-        }), first + len(sizes)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(definition.value, end_id)
+        columns = {
+            "id": pa.array([ids[d] for d, *_ in pieces], id_type),
+            "start": [s for _, s, _, _, _ in pieces], "length": [n for _, _, n, _, _ in pieces],
+            "token_ids": pa.array([tokens[d][4 * s:4 * (s + n)] for d, s, n, _, _ in pieces], pa.binary()),
+            "doc_tokens": [len(tokens[d]) // 4 for d, *_ in pieces],
+            "sequence_id": [s + first for _, _, _, s, _ in pieces], "offset": [o for *_, o in pieces],
+            "sequence_tokens": [sizes[s] for _, _, _, s, _ in pieces],
+        }
+        return pa.RecordBatch.from_pydict(columns), first + len(sizes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = DocumentTokenizer(definition.value, end_id)
         sequence = TaskContext.get().partitionId() << 40
-        ids, tokens, held = [], [], 0
-        for batch in batches:
-            names, texts = batch["id"].astype(object).tolist(), batch["text"].tolist()
-            for a, b in slices(texts):
-                for name, found in zip(names[a:b], tokenizer.encode(texts[a:b])):
-                    ids.append(None if pd.isna(name) else name)
-                    tokens.append(found)
-                    held += len(found) // 4
-                    if held >= window_tokens:
-                        out, sequence = packed(ids, tokens, sequence)
-                        yield out
-                        ids, tokens, held = [], [], 0
+        ids, tokens, held, id_type = [], [], 0, None
+        for part, texts in text_slices(batches, "text"):
+            id_type = part.schema.field(0).type
+            for name, found in zip(part.column(0).to_pylist(), tokenizer.encode(texts)):
+                ids.append(name)
+                tokens.append(found)
+                held += len(found) // 4
+                if held >= window_tokens:
+                    out, sequence = packed(ids, tokens, sequence, id_type)
+                    yield out
+                    ids, tokens, held = [], [], 0
         if ids:
-            yield packed(ids, tokens, sequence)[0]
+            yield packed(ids, tokens, sequence, id_type)[0]
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"id {id_type}, {PIECES}").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(run, f"id {id_type}, {PIECES}").withColumnRenamed("id", id_column)

@@ -117,6 +117,15 @@ def test_packing_keeps_every_token(docs):
         assert size <= 256 and size & (size - 1) == 0
 
 
+def test_packing_keeps_large_ids_and_other_tokenizers_rules(spark):
+    """Ids that no floating-point number can hold, beside a null one, and a tokenizer that keeps case and white space."""
+    path = byte_pairs.vocabulary_path("byte_bpe_50k.json")
+    rows = spark.createDataFrame([(9007199254740993, "Hello  World"), (None, "x")], "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: np.frombuffer(r["token_ids"], "<u4").tolist() for r in packing.pack_documents(rows, path).collect()}
+    own = Tokenizer.from_file(path)
+    assert found == {9007199254740993: [*own.encode("Hello  World").ids, 2], None: [*own.encode("x").ids, 2]}
+
+
 def test_packing_takes_the_cheapest_sequence_with_room():
     pieces, sizes = packing.pack([60, 50, 30, 30, 20, 10], 100)
     assert sizes == [100, 100] and {d: s for d, _, _, s, _ in pieces[:4]} == {0: 0, 1: 1, 2: 1, 3: 0}
