@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import WordTable, slices, split_words, strings
+from strata.llm.words import WordTable, by_slices, split_words, strings, struct_of
 
 ORDER = 4
 START, END = "\x02", "\x03"
@@ -213,11 +214,16 @@ def identify(text: Column, models: LanguageModels) -> Column:
     has no letter.  ``score`` is the language's share among all, from 0 to 1;
     ``nats`` is the cross-entropy per character.
     """
-    @F.pandas_udf("lang string, score double, nats double, accepted boolean")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    result = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("nats", pa.float64()), ("accepted", pa.bool_())])
+
+    @F.arrow_udf("lang string, score double, nats double, accepted boolean")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = Identifier(models)
-        for batch in batches:
-            texts = batch.tolist()
-            yield pd.concat([apply(texts[a:b]) for a, b in slices(texts)] or [apply([])], ignore_index=True)
+
+        def work(texts: list[str | None]) -> pa.Array:
+            found = apply(texts)
+            return struct_of(result, (found[field.name] for field in result))
+
+        return by_slices(batches, result, work)
 
     return run(text)

@@ -11,13 +11,13 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.bucket_links import link, shared_buckets
-from strata.llm.words import slices, strings
+from strata.llm.words import by_slices, struct_of, text_slices
 from strata.operators.components import connected_components
 from strata.session import checkpoint_root
 
@@ -50,7 +50,7 @@ class WordHashes(dict):
 class NGrams:
     """Sets of hashed word n-grams of texts."""
 
-    def __init__(self, n: int, limit: int = 400_000):
+    def __init__(self, n: int, limit: int = 150_000):
         self.n, self.limit, self.words = n, limit, WordHashes()
 
     def __call__(self, text: str | None) -> np.ndarray:
@@ -86,13 +86,18 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
         mixed ^= mixed >> np.uint64(29)
         return ((mixed.sum(1) + numbers) * MIX).view(np.int64)
 
-    @F.pandas_udf("key binary, size long, buckets array<long>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    result = pa.struct([("key", pa.binary()), ("size", pa.int64()), ("buckets", pa.list_(pa.int64()))])
+
+    @F.arrow_udf("key binary, size long, buckets array<long>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ngrams = NGrams(n)
-        for batch in batches:
-            sets = map(ngrams, batch.tolist())
-            out = [(xxhash.xxh3_128_digest(s.tobytes()), len(s), np.unique(buckets(s))) if len(s) else (None, 0, None) for s in sets]
-            yield pd.DataFrame({"key": strings(o[0] for o in out), "size": [o[1] for o in out], "buckets": strings(o[2] for o in out)})
+
+        def work(texts: list[str | None]) -> pa.Array:
+            found = [(xxhash.xxh3_128_digest(s.tobytes()), len(s), np.unique(buckets(s))) if len(s) else (None, 0, None)
+                     for s in map(ngrams, texts)]
+            return struct_of(result, zip(*found))
+
+        return by_slices(batches, result, work)
 
     return docs.select("id", F.expr("if(id is null, xxhash64(text), null)").alias("written"), run("text").alias("found")).select(
         "id", "written", "found.*")
@@ -150,7 +155,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     chosen = rows.join(F.broadcast(meeting.select("first")) if few else meeting.select("first"), rows["id"] == F.col("first"), "left_semi")
     nameless = rows.where("id is null").select("text").distinct().join(  # texts that no id stands for
         meeting.where("first is null").select("written"), F.xxhash64("text") == F.col("written"), "left_semi")
-    values = chosen.select("text").union(nameless).mapInPandas(_sets(n), "key binary, value array<long>")  # no filter moves below this
+    values = chosen.select("text").union(nameless).mapInArrow(_sets(n), "key binary, value array<long>")  # no filter moves below this
     full = values.join(meeting, "key")
     links = link(full, jaccard(threshold)).checkpoint()
     return classes(signed, items.select("key", "first", "copies"), links).withColumnRenamed("id", id_column)
@@ -158,12 +163,12 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def _sets(n: int):
     """Keys and n-gram sets of rows ``(text)``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams = NGrams(n)
-        for batch in batches:
-            sets = [ngrams(t) for t in batch.text]
-            yield pd.DataFrame({"key": strings(xxhash.xxh3_128_digest(s.tobytes()) for s in sets),
-                                "value": strings(s.view(np.int64) for s in sets)})
+        for _, texts in text_slices(batches, "text"):
+            sets = [ngrams(t) for t in texts]
+            yield pa.RecordBatch.from_pydict({"key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                                              "value": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
     return run
 
 

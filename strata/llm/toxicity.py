@@ -17,10 +17,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import WordTable, slices, split_words, strings
+from strata.llm.words import WordTable, by_slices, slices, split_words, strings, struct_of
 
 # What a character may stand for when it is used in place of a letter.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -256,8 +257,10 @@ def evidence(text: Column, model: ToxicityModel) -> Column:
     """``struct(evidence double, words double)``: the summed weight of a text's marked words, and its number of words."""
     shared = _broadcast(model)
 
-    @F.pandas_udf("evidence double, words double")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    result = pa.struct([("evidence", pa.float64()), ("words", pa.float64())])
+
+    @F.arrow_udf("evidence double, words double")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         restorer, marks = Restorer(model.letters), model.stems
 
@@ -267,14 +270,14 @@ def evidence(text: Column, model: ToxicityModel) -> Column:
             return [w.tobytes() for w in np.array(found)]
 
         table = WordTable(weigh)
-        for batch in batches:
-            texts, sums, sizes = batch.tolist(), [], []
-            for a, b in slices(texts):
-                words = [split_words(restorer.text(t)) for t in texts[a:b]]
-                table.learn(words)
-                sums += [np.frombuffer(b"".join(map(table.__getitem__, w))).sum() for w in words]
-                sizes += map(len, words)
-            yield pd.DataFrame({"evidence": np.array(sums, float), "words": np.array(sizes, float)})
+
+        def work(texts: list[str | None]) -> pa.Array:
+            words = [split_words(restorer.text(t)) for t in texts]
+            table.learn(words)
+            sums = [np.frombuffer(b"".join(map(table.__getitem__, w))).sum() for w in words]
+            return struct_of(result, (sums, [float(len(w)) for w in words]))
+
+        return by_slices(batches, result, work)
 
     return run(text)
 

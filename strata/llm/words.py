@@ -79,15 +79,32 @@ def slices(texts: list, characters: int = 250_000) -> Iterable[tuple[int, int]]:
         yield start, len(texts)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 250_000) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """Consecutive rows of Arrow batches whose texts take about ``size`` bytes, with these texts; one long text stays whole."""
+def text_ranges(texts: pa.Array, size: int = 250_000) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of an Arrow array whose texts take about ``size`` bytes; one long text stays whole."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(int(np.searchsorted(ends, before + size)), start) + 1
+        yield start, min(stop, len(texts))
+        start = stop
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Rows of Arrow batches in slices of bounded size, with their texts."""
     for batch in batches:
-        at = batch.schema.get_field_index(column)
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        start = 0
-        while start < batch.num_rows:
-            before = int(ends[start - 1]) if start else 0
-            stop = max(int(np.searchsorted(ends, before + size)), start) + 1
-            part = batch.slice(start, stop - start)
-            yield part, part.column(at).to_pylist()
-            start = stop
+        texts = batch.column(batch.schema.get_field_index(column))
+        for start, stop in text_ranges(texts):
+            yield batch.slice(start, stop - start), texts[start:stop].to_pylist()
+
+
+def by_slices(batches: Iterable[pa.Array], result: pa.DataType, work: Callable[[list[str | None]], pa.Array]) -> Iterator[pa.Array]:
+    """Results for Arrow arrays of texts, of which only a slice at a time becomes Python strings."""
+    for texts in batches:
+        done = [work(texts[start:stop].to_pylist()) for start, stop in text_ranges(texts)]
+        yield pa.concat_arrays(done) if done else pa.array([], result)
+
+
+def struct_of(result: pa.StructType, columns: Iterable) -> pa.StructArray:
+    """A struct array of the given type, from its fields' values."""
+    return pa.StructArray.from_arrays([pa.array(c, field.type) for c, field in zip(columns, result)], fields=list(result))
