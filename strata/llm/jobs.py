@@ -120,14 +120,9 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document, and how usual each correspondence is."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = token_alignment.align(docs, byte_pairs.vocabulary_path("byte_bpe_50k.json"), byte_pairs.vocabulary_path("piece_bpe_32k.model"))
-
-    def ids(side: Column) -> Column:
-        return F.array_join(side, ",")
-
-    written = F.array_join(F.transform("aligned.groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
-    digest = F.when(F.size("aligned.groups") > 0, F.sha2(written.cast("binary"), 256)).otherwise("")
+    paths = [byte_pairs.vocabulary_path(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = token_alignment.align(docs, *paths, written=True)
+    digest = F.when(F.col("aligned.n_groups") > 0, F.sha2(F.col("aligned.groups").cast("binary"), 256)).otherwise("")
     scored = token_alignment.link_scores(found.select(
-        "doc_id", "aligned.n_a", "aligned.n_b", F.size("aligned.groups").cast("long").alias("n_groups"),
-        digest.alias("groups_sha256"), "aligned.links"))
+        "doc_id", "aligned.n_a", "aligned.n_b", "aligned.n_groups", digest.alias("groups_sha256"), "aligned.links"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -32,7 +32,8 @@ NEAR = 16  # ends tried one by one around the middle; after that, a stretch is s
 
 GROUPS = pa.list_(pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))]))
 LINKS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())]))
-ALIGNED = "n_a long, n_b long, groups array<struct<a: array<int>, b: array<int>>>, links array<struct<a: int, b: int, times: int>>"
+ALIGNED = "n_a long, n_b long, n_groups long, groups {}, links array<struct<a: int, b: int, times: int>>"
+AS_ARRAYS, AS_TEXT = "array<struct<a: array<int>, b: array<int>>>", "string"
 
 
 class ByteTokens:
@@ -105,8 +106,10 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, known: np.ndarray) -> np
 class Aligner:
     """Groups and links of many texts at once."""
 
-    def __init__(self, a: ByteTokens | PieceTokens, b: ByteTokens | PieceTokens):
+    def __init__(self, a: ByteTokens | PieceTokens, b: ByteTokens | PieceTokens, written: bool = False):
         self.sides = a, b
+        # Every id as text, with what may follow it: another id of its side, or its group's end.
+        self.names = [f"{i}{mark}" for side, end in zip(self.sides, "|;") for mark in ("," + end) for i in range(len(side.bytes_of))] if written else []
         self.sizes = [np.array(list(map(len, side.bytes_of)), np.int64) for side in self.sides]
 
     def tokens(self, texts: list[str | None]) -> list[list[np.ndarray]]:
@@ -129,9 +132,9 @@ class Aligner:
         cuts = shared_cuts(ends_a, ends_b, last) if len(a) else last
         doc = np.repeat(np.arange(len(texts)), counts[0])
         per_text = np.append(0, np.cumsum(np.bincount(doc[cuts], minlength=len(texts))))
-        of_a = pa.ListArray.from_arrays(_offsets(np.append(0, cuts + 1)), pa.array(a, pa.int32()))
-        of_b = pa.ListArray.from_arrays(_offsets(np.append(0, np.searchsorted(ends_b, ends_a[cuts]) + 1)), pa.array(b, pa.int32()))
-        groups = pa.ListArray.from_arrays(_offsets(per_text), pa.StructArray.from_arrays([of_a, of_b], fields=list(GROUPS.value_type)))
+        borders = ends_a[cuts]
+        groups = (self.write(a, b, np.searchsorted(cuts, np.arange(len(a))), np.searchsorted(borders, ends_b), counts[0] + counts[1])
+                  if self.names else self.nest(a, b, cuts, np.searchsorted(ends_b, borders), per_text))
         # Between two neighbouring ends, of either side, exactly one pair of tokens overlaps.
         ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
         ends = ends[np.append(ends[1:] != ends[:-1], True)] if len(ends) else ends
@@ -142,18 +145,36 @@ class Aligner:
         linked = pa.StructArray.from_arrays(
             [pa.array(x, pa.int32()) for x in (pairs % span // wide, pairs % wide, times)], fields=list(LINKS.value_type))
         links = pa.ListArray.from_arrays(_offsets(np.searchsorted(pairs, np.arange(len(texts) + 1) * span)), linked)
-        return pa.StructArray.from_arrays([pa.array(counts[0]), pa.array(counts[1]), groups, links], names=["n_a", "n_b", "groups", "links"])
+        return pa.StructArray.from_arrays([pa.array(counts[0]), pa.array(counts[1]), pa.array(np.diff(per_text)), groups, links],
+                                          names=["n_a", "n_b", "n_groups", "groups", "links"])
+
+    @staticmethod
+    def nest(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, per_text: np.ndarray) -> pa.Array:
+        """Groups as nested arrays, from the last token that each has on either side."""
+        sides = [pa.ListArray.from_arrays(_offsets(np.append(0, last + 1)), pa.array(ids, pa.int32())) for ids, last in ((a, last_a), (b, last_b))]
+        return pa.ListArray.from_arrays(_offsets(per_text), pa.StructArray.from_arrays(sides, fields=list(GROUPS.value_type)))
+
+    def write(self, a: np.ndarray, b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """Groups as text, from the group of each token and the number of tokens of each text."""
+        first, wide = 2 * len(self.sides[0].bytes_of), len(self.sides[1].bytes_of)
+        names = np.concatenate([a + (np.diff(of_a, append=-1) != 0) * (first // 2), b + first + (np.diff(of_b, append=-1) != 0) * wide])
+        order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
+        parts = list(map(self.names.__getitem__, names[order].tolist()))
+        ends = np.cumsum(sizes).tolist()
+        return pa.array(["".join(parts[start:end])[:-1] for start, end in zip([0, *ends], ends)], pa.string())
 
 
 def _offsets(values: np.ndarray) -> pa.Array:
     return pa.array(values, pa.int32())
 
 
-def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text_column: str = "text", into: str = "aligned") -> DataFrame:
+def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text_column: str = "text", into: str = "aligned",
+          written: bool = False) -> DataFrame:
     """Add column ``into``: how two tokenizers' tokens of each whole text correspond.
 
-    A struct of ``n_a`` and ``n_b``, the numbers of tokens; ``groups``, in order,
-    with the ids ``a`` and ``b`` of each; and ``links``, the distinct pairs of ids
+    A struct of ``n_a`` and ``n_b``, the numbers of tokens; ``n_groups`` and ``groups``,
+    in order, with the ids ``a`` and ``b`` of each, or if ``written`` as text like
+    ``a1,a2|b1;a3|b2,b3``; and ``links``, the distinct pairs of ids
     whose bytes overlap, with how many ``times`` they do so in the text.
 
     ``byte_vocabulary`` and ``piece_model`` are paths that the driver reads.  The
@@ -165,13 +186,13 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str, text_column:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = definitions.value
-        aligner = Aligner(ByteTokens(first), PieceTokens(second))
+        aligner = Aligner(ByteTokens(first), PieceTokens(second), written)
         for rows, texts in text_slices(batches, text_column):
             found = aligner(texts)
             yield pa.RecordBatch.from_arrays([*rows.columns, found], schema=rows.schema.append(pa.field(into, found.type)))
 
     kept = docs.drop(into)
-    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(into, T._parse_datatype_string(ALIGNED))]))
+    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(into, T._parse_datatype_string(ALIGNED.format(AS_TEXT if written else AS_ARRAYS)))]))
 
 
 class PairCounts:

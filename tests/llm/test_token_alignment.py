@@ -47,6 +47,8 @@ def test_alignment_equals_a_walk_along_both(spark, frequent):
     for i, (groups, links) in enumerate(expected):
         assert [(g["a"], g["b"]) for g in rows[i]["groups"]] == groups
         assert {(x["a"], x["b"]): x["times"] for x in rows[i]["links"]} == Counter(links)
+    texts = {r["doc_id"] or 0: r["groups"] for r in align(docs, BYTES, PIECES, written=True).select("doc_id", "aligned.groups").collect()}
+    assert texts == {i: ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups) for i, (groups, _) in enumerate(expected)}
     counts = Counter(pair for _, links in expected for pair in links)
     highest = Counter()
     for (_, b), n in counts.items():
