@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.words import return_freed_memory
+
 Similar = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
 
 
@@ -105,6 +107,7 @@ def link(items: DataFrame, similar: Similar) -> DataFrame:
             out += [(keys[rows[i]], keys[rows[j]], n) for i, j, n in zip(found, least, sums)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return_freed_memory()
         held: dict[str, list] = {}
         for batch in batches:
             group = {name: held.get(name, []) + batch[name].tolist() for name in batch.columns}

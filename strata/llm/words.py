@@ -6,6 +6,7 @@ as long as the worker.  Words are cut at blanks, tabs and line ends.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from sys import getsizeof
 
@@ -90,8 +91,21 @@ def text_ranges(texts: pa.Array, size: int = 250_000) -> Iterator[tuple[int, int
         start = stop
 
 
+def return_freed_memory() -> None:
+    """Hand memory of earlier tasks back to the system.
+
+    Spark keeps Python workers for the next stages, and the C library keeps what they freed, so
+    without this a worker would hold as much as its largest task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Rows of Arrow batches in slices of bounded size, with their texts."""
+    return_freed_memory()
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column))
         for start, stop in text_ranges(texts):
@@ -100,6 +114,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tupl
 
 def by_slices(batches: Iterable[pa.Array], result: pa.DataType, work: Callable[[list[str | None]], pa.Array]) -> Iterator[pa.Array]:
     """Results for Arrow arrays of texts, of which only a slice at a time becomes Python strings."""
+    return_freed_memory()
     for texts in batches:
         done = [work(texts[start:stop].to_pylist()) for start, stop in text_ranges(texts)]
         yield pa.concat_arrays(done) if done else pa.array([], result)
