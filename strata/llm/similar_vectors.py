@@ -1,10 +1,10 @@
 """Near-duplicate vectors: all pairs of one label whose cosine reaches a threshold.
 
 Many directions ("filters") are spread over the sphere, and each vector goes to
-the few that are nearest to it; two close vectors share one of them almost surely.
-A filter joins one code word for the first half of the coordinates with one for
-the second half, so the nearest filters are read off two short lists instead of
-being tried one by one.
+all those whose cap it lies in, that is, whose product with it exceeds a certain
+height; two close vectors share a cap almost surely.  A filter joins one code word
+for the first half of the coordinates with one for the second half, so a vector's
+filters are read off two sorted lists instead of being tried one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.bucket_links import link, shared_buckets
+from strata.llm.bucket_links import link, row_blocks, shared_buckets
 from strata.llm.similar_texts import classes
 from strata.llm.words import strings
 from strata.session import checkpoint_root
@@ -33,12 +33,12 @@ def largest(scores: np.ndarray, n: int) -> np.ndarray:
     return np.argsort(-scores, 1, kind="stable")
 
 
-class NearestFilters:
-    """The ``wanted`` nearest of ``words ** 2`` filters, for vectors of ``size`` components.
+class CapFilters:
+    """The filters, of ``words ** 2``, in whose caps vectors of ``size`` components lie.
 
     Vectors are turned at random first, so that every pair meets with the same
-    chance, whatever its direction.  ``wanted`` is the least number with which the
-    share ``recall`` of sampled pairs right at the threshold have a filter in common.
+    chance, whatever its direction.  The caps' ``height`` is the greatest with which
+    the share ``recall`` of sampled pairs right at the threshold have one in common.
     """
 
     def __init__(self, size: int, words: int, threshold: float, recall: float, pairs: int = 4000):
@@ -54,42 +54,47 @@ class NearestFilters:
         other -= (one * other).sum(1, keepdims=True) * one
         other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
         cosine = min(1.0, max(-1.0, threshold)) if size > 1 else 1.0
-        self.wanted = self.enough(one, cosine * one + math.sqrt(1 - cosine ** 2) * other, recall)
-
-    def enough(self, one: np.ndarray, other: np.ndarray, recall: float) -> int:
-        """How many filters each vector needs for the share ``recall`` of the pairs to have one in common."""
-        tried = min(16, self.words ** 2)
-        while tried < self.words ** 2:
-            needed = np.full(len(one), tried + 1)
-            for i, (a, b) in enumerate(zip(self.nearest(one, tried), self.nearest(other, tried))):
-                _, x, y = np.intersect1d(a, b, True, return_indices=True)
-                if len(x):
-                    needed[i] = np.maximum(x, y).min() + 1
-            least = int(np.quantile(needed, recall, method="higher"))
-            if least <= tried:
-                return least
-            tried = min(4 * tried, self.words ** 2)
-        return tried
-
-    def nearest(self, units: np.ndarray, wanted: int) -> np.ndarray:
-        """Numbers of the ``wanted`` nearest filters of each unit vector, the nearest first."""
+        other = cosine * one + math.sqrt(1 - cosine ** 2) * other
+        met = [self.meeting_heights(one[part], other[part]) for part in self.parts(pairs, 16)]
+        self.height = float(np.quantile(np.concatenate(met), 1 - recall, method="lower"))
+
+    def parts(self, rows: int, room: int = 1) -> list[slice]:
+        """Slices of the rows, so small that their products with all code words take a few megabytes."""
+        return row_blocks(rows, max(1, 500_000 // (self.words * room)))
+
+    def products(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Products of each vector's halves with the code words; a filter's product is the sum of two."""
         turned = units @ self.turn
-        near = [turned[:, :self.half] @ self.codes[0].T, turned[:, self.half:] @ self.codes[1].T]
-        order = [largest(n, min(wanted, self.words)) for n in near]
-        first, second = (np.take_along_axis(n, o, 1) for n, o in zip(near, order))
-        # The sum of the i-th and j-th best words has i * j sums at least as good, itself included.
-        i, j = np.array([(i, j) for i in range(first.shape[1]) for j in range(min(second.shape[1], wanted // (i + 1)))]).T
-        best = largest(first[:, i] + second[:, j], wanted)
-        return np.take_along_axis(order[0][:, i] * self.words + order[1][:, j], best, 1)
+        return turned[:, :self.half] @ self.codes[0].T, turned[:, self.half:] @ self.codes[1].T
 
-    def __call__(self, units: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.nearest(units[k:k + 4096], self.wanted) for k in range(0, len(units), 4096)])
+    def meeting_heights(self, one: np.ndarray, other: np.ndarray, tried: int = 1024) -> np.ndarray:
+        """For each pair: the height up to which one of the first vector's ``tried`` nearest filters holds both."""
+        (a, b), (x, y) = self.products(one), self.products(other)
+        tried = min(tried, self.words ** 2)
+        first, second = (largest(n, min(tried, self.words)) for n in (a, b))
+        # The sum of the i-th and j-th best words has i * j sums at least as good, itself included.
+        i, j = np.array([(i, j) for i in range(first.shape[1]) for j in range(min(second.shape[1], tried // (i + 1)))]).T
+        i, j = first[:, i], second[:, j]
+        take = np.take_along_axis
+        return np.minimum(take(a, i, 1) + take(b, j, 1), take(x, i, 1) + take(y, j, 1)).max(1)
+
+    def __call__(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """Numbers of each unit vector's filters: all that exceed the height, or the nearest one if none does."""
+        for part in self.parts(len(units)):
+            first, second = self.products(units[part])
+            order = np.argsort(-second, 1)
+            for a, b, o in zip(first, np.take_along_axis(second, order, 1), order):
+                height = min(self.height, a.max() + b[0])
+                i = np.flatnonzero(a + b[0] >= height)
+                n = np.maximum(np.searchsorted(-b, a[i] - height, "right"), 1)
+                j = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                yield np.repeat(i, n) * self.words + o[j]
 
 
 @lru_cache(maxsize=64)
-def nearest_filters(size: int, words: int, threshold: float, recall: float) -> NearestFilters:
+def cap_filters(size: int, words: int, threshold: float, recall: float) -> CapFilters:
     """Filters that later batches and tasks of the same worker use again."""
-    return NearestFilters(size, words, threshold, recall)
+    return CapFilters(size, words, threshold, recall)
 
 
 def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -99,10 +104,10 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     ``n_links`` counts the other rows of the same label (an integer) whose cosine,
     in double precision, is at least ``threshold``; ``component_id`` is the smallest
     id that can be reached over links.  Vectors that are null, zero or hold null or
-    non-finite components link with nothing, nor do rows without a label.  About the
-    share ``recall`` of pairs right at the threshold is found, and more of those
-    above it.  The number of filters grows with the rows, so that each holds about
-    as many vectors at any scale; how many a vector goes to follows from it.
+    non-finite components link with nothing, nor do rows without a label or vectors
+    of unequal length.  About the share ``recall`` of pairs right at the threshold is
+    found, and more of those above it.  The number of filters grows with the
+    rows, and the height of their caps follows from it.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("value"),
@@ -118,13 +123,13 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
                 if v is not None and not pd.isna(label) and len(v) and np.isfinite(v.astype(float)).all() and v.any():
                     by_size.setdefault(len(v), []).append(i)
             for size, found in by_size.items():
-                whole = np.stack([values.iat[i] for i in found]).astype(float)
-                whole = whole / np.abs(whole).max(1, keepdims=True)
+                whole = scaled(np.stack([values.iat[i] for i in found]).astype(float))
                 units = whole / np.linalg.norm(whole, axis=1, keepdims=True)
-                for i, own in zip(found, nearest_filters(size, words, threshold, recall)(units)):
-                    label = int(labels.iat[i])
-                    keys[i] = xxhash.xxh3_128_digest(values.iat[i].astype(float).tobytes() + label.to_bytes(8, "little", signed=True))
-                    buckets[i] = np.sort(own + np.int64(label) * np.int64(words * words))
+                for i, own in zip(found, cap_filters(size, words, threshold, recall)(units)):
+                    kind = np.array([int(labels.iat[i]), size], np.int64).tobytes()
+                    keys[i] = xxhash.xxh3_128_digest(kind + values.iat[i].astype(float).tobytes())
+                    # Each label and length has buckets of its own, counted from a random number on.
+                    buckets[i] = np.sort((own.astype(np.uint64) + np.uint64(xxhash.xxh3_64_intdigest(kind))).view(np.int64))
             yield pd.DataFrame({"key": strings(keys), "buckets": strings(buckets)})
 
     placed = rows.select("id", "value", "label", place("value", "label").alias("found")).select("id", "value", "label", "found.*").checkpoint()
@@ -136,11 +141,16 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
         F.col("id").alias(id_column), F.col("class_id").alias("component_id"), "n_links")
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two that brings it near length one, so that no square under- or overflows."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+
+
 def cosine(threshold: float):
-    """Judge all pairs of vectors by one product of matrices."""
+    """Judge all pairs of vectors by products of matrices."""
     def similar(vectors: list[np.ndarray], open_: np.ndarray) -> np.ndarray:
-        whole = np.stack(vectors).astype(float)
+        whole = scaled(np.stack(vectors).astype(float))
         sizes = np.linalg.norm(whole, axis=1)
-        return whole @ whole.T >= threshold * np.outer(sizes, sizes)
+        return np.concatenate([whole[part] @ whole.T >= threshold * np.outer(sizes[part], sizes) for part in row_blocks(len(whole))])
 
     return similar
