@@ -20,7 +20,7 @@ from strata.llm.words import return_freed_memory
 Similar = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
 
 
-def shared_buckets(items: DataFrame, tile_rows: int = 1500, tile_size: int = 2_000_000) -> DataFrame:
+def shared_buckets(items: DataFrame, tile_rows: int = 1500, tile_size: int = 1_000_000) -> DataFrame:
     """``(key, places)``: the buckets in which an item meets others, as ``array<struct(bucket, tiles)>``.
 
     ``items`` has a unique ``key``, its ``size`` and its ``buckets``.  Of buckets with
@@ -59,11 +59,16 @@ def judged_elsewhere(buckets: list[np.ndarray], current: int) -> np.ndarray:
     return done
 
 
+def row_blocks(n: int, size: int = 256) -> list[slice]:
+    """The rows of a matrix in parts, so that intermediate results never take up a whole one."""
+    return [slice(start, start + size) for start in range(0, n, size)]
+
+
 def smallest_reached(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix: the first row that it is connected with."""
     label = np.arange(len(linked))
     while True:
-        near = np.where(linked, label, len(linked)).min(1)
+        near = np.concatenate([np.where(linked[part], label, len(linked)).min(1) for part in row_blocks(len(linked))])
         new = np.minimum(label, near)
         new = new[new]
         if (new == label).all():
@@ -102,7 +107,8 @@ def link(items: DataFrame, similar: Similar) -> DataFrame:
         linked = similar([group["value"][i] for i in rows], open_) & open_
         found = np.flatnonzero(linked.any(1))
         if len(found):
-            sums = linked[found] @ np.array([group["copies"][i] for i in rows])
+            copies = np.array([group["copies"][i] for i in rows])
+            sums = np.concatenate([linked[found[part]] @ copies for part in row_blocks(len(found))])
             least = smallest_reached(linked)[found]
             out += [(keys[rows[i]], keys[rows[j]], n) for i, j, n in zip(found, least, sums)]
 

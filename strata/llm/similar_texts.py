@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.bucket_links import link, shared_buckets
+from strata.llm.bucket_links import link, row_blocks, shared_buckets
 from strata.llm.words import by_slices, struct_of, text_slices
 from strata.operators.components import connected_components
 from strata.session import checkpoint_root
@@ -103,31 +103,42 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
         "id", "written", "found.*")
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams every two sets have in common, from products of their incidence matrix."""
+    grams, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])[shared]
+    column = (np.cumsum(times > 1, dtype=np.int32) - 1)[column[shared]]
+    del grams, shared
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        lo, hi = np.searchsorted(column, [start, start + 2048])
+        part = np.zeros((len(sets), 2048), np.float32)
+        part[row[lo:hi], column[lo:hi] - start] = 1
+        for block in row_blocks(len(sets)):
+            common[block] += part[block] @ part.T
+    return common
+
+
 def jaccard(threshold: float):
-    """Judge pairs of n-gram sets: one by one if they are few, else by products of incidence matrices."""
+    """Judge pairs of n-gram sets: one by one if they are few, else all together."""
     def similar(sets: list[np.ndarray], open_: np.ndarray) -> np.ndarray:
-        sizes = np.array([len(s) for s in sets], float)
+        sizes = np.array([len(s) for s in sets], np.float32)
         out = np.zeros(open_.shape, bool)
-        small, large = np.minimum(sizes[:, None], sizes), np.maximum(sizes[:, None], sizes)
-        a, b = np.nonzero(np.triu(open_ & (small >= threshold * large)))
-        if len(a) <= 4 * len(sets):
-            both = np.fromiter((len(np.intersect1d(sets[i], sets[j], True)) for i, j in zip(a, b)), float, len(a))
-        else:
-            grams, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-            row = np.repeat(np.arange(len(sets)), sizes.astype(int))
-            number = np.cumsum(times > 1) - 1
-            row, column = row[times[column] > 1], number[column[times[column] > 1]]
-            order = np.argsort(column, kind="stable")
-            row, column = row[order], column[order]
-            common = np.zeros(open_.shape, np.float32)
-            for start in range(0, int(number[-1]) + 1, 2048):
-                lo, hi = np.searchsorted(column, [start, start + 2048])
-                part = np.zeros((len(sets), 2048), np.float32)
-                part[row[lo:hi], column[lo:hi] - start] = 1
-                common += part @ part.T
-            both = common[a, b].astype(float)
-        fits = both >= threshold * (sizes[a] + sizes[b] - both) - 1e-9
-        out[a[fits], b[fits]] = out[b[fits], a[fits]] = True
+        for part in row_blocks(len(sets)):  # sets of very different sizes can't be similar
+            own = sizes[part, None]
+            out[part] = open_[part] & (np.minimum(own, sizes) >= np.float32(threshold - 1e-6) * np.maximum(own, sizes))
+        if np.count_nonzero(out) <= 8 * len(sets):
+            for i, j in np.argwhere(np.triu(out)).tolist():
+                both = len(np.intersect1d(sets[i], sets[j], True))
+                out[i, j] = out[j, i] = both >= threshold * (len(sets[i]) + len(sets[j]) - both) - 1e-9
+            return out
+        common = common_counts(sets)
+        for part in row_blocks(len(sets)):
+            both = common[part].astype(float)
+            out[part] &= both >= threshold * (sizes[part, None].astype(float) + sizes - both) - 1e-9
         return out
 
     return similar
