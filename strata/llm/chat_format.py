@@ -8,8 +8,8 @@ is found by rendering the whole conversation with its text changed instead.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
 SPANS = "array<struct<start:int,end:int,text_start:int,text_end:int>>"
-PROBES = ("\ue000", "\ue001")  # private characters: two renderings that differ in just one place
+PROBES = range(0xF0000, 0x10FFFE)  # private characters, of which one that a conversation lacks marks a text's place
 
 
 def escape(text: str) -> str:
@@ -27,9 +27,17 @@ def escape(text: str) -> str:
     return text.replace("\\", "\\\\").replace("<", "\\<").replace("[", "\\[").replace("]", "\\]")
 
 
+def marked_turn(role: str, text: str) -> str:
+    """``<s>[role] text</s>``, with control characters in role and text escaped."""
+    return f"<s>[{escape(role)}] {escape(text)}</s>"
+
+
+short_turn = lru_cache(maxsize=20_000)(marked_turn)  # each turn is written again in every longer beginning
+
+
 def marked_turns(turns: list[Turn]) -> str:
-    """``<s>[role] text</s>`` for each turn, with control characters in roles and texts escaped."""
-    return "".join(f"<s>[{escape(role)}] {escape(text)}</s>" for role, text in turns)
+    """All turns, each as from :func:`marked_turn`."""
+    return "".join([short_turn(*turn) if len(turn[1]) < 500 else marked_turn(*turn) for turn in turns])
 
 
 def unescaped(text: Column) -> Column:
@@ -37,32 +45,55 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def shared_start(a: str, b: str) -> int:
-    """Length of the longest common beginning."""
-    return len(os.path.commonprefix([a, b]))
+def shared_start(a: str, b: str, known: int = 0) -> int:
+    """Length of the longest common beginning, of which ``known`` characters need no comparison."""
+    low, high = known, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def shared_end(a: str, b: str, start: int) -> int:
+    """Length of the longest common ending behind ``start``."""
+    low, high = 0, min(len(a), len(b)) - start
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[len(a) - middle:len(a) - low] == b[len(b) - middle:len(b) - low]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
 def locate(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int, int, int]], bool]:
-    """The output, the span of each turn and of its text, and whether the template rewrites history."""
+    """The output, the span of each turn and of its text, and whether the template rewrites history.
+
+    A text's span is where the output changes if a single unused character stands in its place.
+    """
+    used = set().union(*(text for _, text in turns))
+    probe = next(chr(c) for c in PROBES if chr(c) not in used)
     spans, before, rewrites = [], template([]), False
-    for i in range(len(turns)):
+    for i, (role, _) in enumerate(turns):
         output = template(turns[:i + 1])
         kept = output.startswith(before)
         rewrites |= not kept
-        start = len(before) if kept else shared_start(before, output)
-        role, _ = turns[i]
-        probes = [template([*turns[:i], (role, p)]) for p in PROBES]
-        head = shared_start(*probes)
-        tail = len(probes[0]) - head - 1
-        spans.append((start, len(output), head, len(output) - tail))
+        if not rewrites:
+            start = len(before)
+            probed = template([*turns[:i], (role, probe)])
+            head = shared_start(output, probed, start if probed.startswith(before) else 0)
+            spans.append((start, len(output), head, len(output) - shared_end(output, probed, head)))
         before = output
     if rewrites:
         spans = []
         for i, (role, _) in enumerate(turns):
-            probes = [template([*turns[:i], (role, p), *turns[i + 1:]]) for p in PROBES]
-            head = shared_start(*probes)
-            tail = len(probes[0]) - head - 1 if probes[0] != probes[1] else len(before) - head
-            spans.append((head, len(before) - tail, head, len(before) - tail))
+            probed = template([*turns[:i], (role, probe), *turns[i + 1:]])
+            head = shared_start(before, probed)
+            end = len(before) - shared_end(before, probed, head)
+            spans.append((head, end, head, end))
     return before, spans, rewrites
 
 

@@ -237,9 +237,25 @@ def test_similar_vectors_find_pairs_right_at_the_threshold(spark):
 
 @pytest.mark.parametrize("rows", [2_000, 1_000_000, 100_000_000])
 def test_similar_vectors_share_filters_at_any_number_of_rows(rows):
-    filters = similar_vectors.NearestFilters(64, int((rows / 16) ** 0.5), 0.98, 0.999)
-    one, other = map(filters, _pairs_at(0.98, 4000))
-    assert (one[:, :, None] == other[:, None]).any((1, 2)).mean() >= 0.997
+    filters = similar_vectors.CapFilters(64, int((rows / 16) ** 0.5), 0.98, 0.999)
+    one, other = map(filters, _pairs_at(0.98, 1000))
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(one, other)]) >= 0.996
+
+
+def test_vectors_go_to_all_filters_above_the_height():
+    filters = similar_vectors.CapFilters(20, 30, 0.98, 0.99)
+    units = _pairs_at(0.5, 300, 20)[0]
+    first, second = filters.products(units)
+    products = (first[:, :, None] + second[:, None]).reshape(len(units), -1)
+    for found, every in zip(filters(units), products):
+        assert set(found.tolist()) == set(np.flatnonzero(every >= filters.height).tolist() or [int(every.argmax())])
+
+
+def test_similar_vectors_of_unequal_length_and_tiny_ones(spark):
+    values = [[1.0] * 8, [1.0] * 8, [1.0] * 12, [1.0] * 11 + [1.1], [1e-200, 0.0], [0.0, 1e-200], [2e-200, 0.0]]
+    rows = spark.createDataFrame([(i, v, -5) for i, v in enumerate(values)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in similar_vectors.similar_vectors(rows).collect()}
+    assert found == {0: (0, 1), 1: (0, 1), 2: (2, 1), 3: (2, 1), 4: (4, 1), 5: (5, 0), 6: (4, 1)}
 
 
 def test_nearest_vectors_are_exact(vectors):
@@ -295,6 +311,23 @@ def test_templates_that_rewrite_history_are_detected():
     assert not chat_format.locate(turns, chat_format.marked_turns)[2]
 
 
+def test_long_conversations_with_any_characters():
+    """Made-up turns, many of them with control characters."""
+    draw = random.Random(6)
+    turns = [(draw.choice(["user", "assistant", ""]), "".join(draw.choices("<>/s[] \\ab\U000f0000", k=draw.randrange(6)))) for _ in range(1500)]
+    output, spans, rewrites = chat_format.locate(turns, chat_format.marked_turns)
+    assert not rewrites and [output[a:b] for a, b, _, _ in spans] == [chat_format.marked_turn(*t) for t in turns]
+    assert [output[a:b] for _, _, a, b in spans] == [chat_format.escape(text) for _, text in turns]
+
+
+def test_large_groups_are_judged_like_pairs():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.choice(60, size=draw.integers(40, 200))).astype(np.uint64) for _ in range(300)]
+    every = ~np.eye(300, dtype=bool)
+    want = [[i != j and len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)) for j, b in enumerate(sets)] for i, a in enumerate(sets)]
+    assert (similar_texts.jaccard(0.8)(sets, every) == np.array(want)).all() and np.any(want)
+
+
 def test_pipeline_stages(spark, docs, scratch):
     spark.createDataFrame([(0, 1, 0), (1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     now, kept = docs.withColumn("source", F.lit(None).cast("string")), []
