@@ -88,23 +88,27 @@ class Resharded:
 
 
 def reshard(docs: DataFrame, old_shard: Column, capacities: int | list[int], id_column: str = "doc_id",
-            text_column: str = "text", old_shards: int | None = None, blocks: int = 1024, file_bytes: int = 128_000_000) -> Resharded:
+            text_column: str = "text", old_shards: int | None = None, block_bytes: int = 32_000_000, file_bytes: int = 128_000_000) -> Resharded:
     """Move documents to new shards and write the shards that change.
 
-    ``old_shard`` numbers the shard that a row is in now, from 0.  ``capacities``
+    ``old_shard`` numbers the shard that a row is in now, from 0; null counts as 0.  ``capacities``
     holds the bytes of each new shard, or their number for equal ones.  A row
     weighs the UTF-8 bytes of its text plus 8; a null text has none.  ``slot``
     numbers a shard's rows from 0 without gaps.  Equal rows may be told apart by
-    nothing but their slot.  The plan needs one total for each block (at most
-    ``old_shards * blocks``), so neither the driver nor a broadcast grows with the
-    rows.  Result columns: id, text, ``size``, ``shard``, ``slot``.
+    nothing but their slot.  A shard has at least 1024 blocks, and so many that they
+    hold about ``block_bytes`` at most.  The plan needs one total for each block:
+    some three million for 100 TB, whatever the number of rows.
+    Result columns: id, text, ``size``, ``shard``, ``slot``.
     """
     spark = docs.sparkSession
     news = capacities if isinstance(capacities, int) else len(capacities)
     olds = old_shards or news
     text = F.col(text_column)
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
-    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), size.alias("size"), old_shard.cast("int").alias("old"),
+    old = F.coalesce(old_shard.cast("int"), F.lit(0)).alias("old")
+    largest = docs.groupBy(old).agg(F.sum(size).alias("size")).agg(F.max("size")).first()[0] or 0
+    blocks = max(1024, -(-largest // block_bytes))
+    rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), size.alias("size"), old,
                        F.pmod(F.xxhash64(F.col(id_column), text), F.lit(blocks)).cast("int").alias("block"))
     totals = rows.groupBy("old", "block").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     supply = [0] * olds

@@ -283,9 +283,10 @@ def test_flow_moves_no_more_than_it_must():
         resharding.cheapest_flow([5], [4])
 
 
-def test_resharding_keeps_all_rows(docs):
+@pytest.mark.parametrize("block_bytes", [32_000_000, 5])
+def test_resharding_keeps_all_rows(docs, block_bytes):
     small = docs.where("n_chars < 1000")
-    moved = resharding.reshard(small, F.when(F.col("doc_id") < 100, 0).otherwise(1), 4)
+    moved = resharding.reshard(small, F.when(F.col("doc_id") < 50, 0).when(F.col("doc_id") > 100, 1), 4, block_bytes=block_bytes)
     rows = moved.rows.toPandas()
     assert dict(zip(rows.doc_id, rows.text.where(rows.text.notna(), None))) == _texts(small)
     for _, shard in rows.groupby("shard"):
