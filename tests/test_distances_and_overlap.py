@@ -90,6 +90,17 @@ def test_film_overlap_equals_brute_force(spark, tile):
     assert len(expected) > 50 and {tuple(r) for r in similar_movies(docs, k=4, min_common=3, tile=tile).collect()} == expected
 
 
+def test_film_overlap_makes_no_row_per_pair(spark):
+    """Every user likes every film, so joining the fans' films would give 120,000 rows."""
+    docs = spark.range(30 * 90).selectExpr("id div 90 as user_id", "id % 90 as movie_id", "5D as rating")
+    found = similar_movies(docs, k=2)
+    rows = found.collect()
+    assert len(rows) == 180 and {(r["similarity"], r["common_users"]) for r in rows} == {(1.0, 30)}
+    assert {r["similar_movie_id"] for r in rows} == {0, 1, 2}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" not in plan and "FlatMapCoGroupsInPandas" in plan
+
+
 def test_json_documents(spark, scratch):
     good = ['{"i": 9007199254740993, "t": "ä\\n\\u0000😀", "d": 4, "at": "2020-01-02T03:04:05.000006Z", "g": {"a": true}}', '{"t": null, "extra": [1]}']
     bad = ['{"i": 1, "t"', '{"i": "four"}', '{"i": 1} x', '{"i": 1}{"i": 2}', '{"i": 1},{"i": 2}', '{"t": 5}', '{"at": 5}', '{"d": "NaN"}', '{"i": 1.5}',
