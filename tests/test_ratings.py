@@ -106,3 +106,15 @@ def test_late_ratings_over_many_ranges(spark):
     docs = spark.createDataFrame(rows, "rating_id BIGINT, rated_at TIMESTAMP")
     got = sorted((r.rating_id, r.lateness_seconds) for r in ratings.late_ratings(docs, range_rows=3).collect())
     assert got == [(2, 7200), (4, 28800), (7, 36000)]
+
+
+def test_distinct_documents_keep_their_flags_in_few_bytes(spark):
+    """Rows are made up; every state of a flag and of the struct comes back."""
+    genres = [None, (None, None), (True, False), (False, None), (None, True), (True, True)]
+    rows = [(i, 20 + i, g, 4.0) for i, g in enumerate(genres)]
+    docs = spark.createDataFrame(rows * 2, "rating_id long, age int, genre struct<Action: boolean, War: boolean>, rating double")
+    distinct = ratings.distinct_rating_documents(docs)
+    assert distinct.schema["genre"].dataType == docs.schema["genre"].dataType
+    assert sorted((r[0], r[1], r[2] and tuple(r[2]), r[3]) for r in distinct.collect()) == rows
+    plan = ratings.age_genre_ratings(distinct)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
