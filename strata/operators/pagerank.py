@@ -19,13 +19,17 @@ Plan, per round:
   layout and the rounds are planned statically (adaptive execution off for
   their duration), since a checkpoint of an adaptively planned result
   forgets its partitioning and every round would shuffle the links again.
-  The partition count grows with the links.
+  The partition count follows the links, also for the rounds' shuffles: with the
+  session's count, a small graph's rounds would mostly start tasks.
 * Heavy sources (more links than an average partition holds) would make one
   partition a straggler; their links are spread evenly instead and joined with
   their ranks by broadcast.  There are at most as many heavy sources as
   partitions, so the broadcast side has a proven bound.
 * Contributions are summed per target with map-side partial aggregation, so a
   target receiving a large share of links is no hot spot.
+* Where every two members of a group link to each other, the links are never made: the
+  group's members hand their shares to the group, and each gets the sum less its own.
+  A round then costs as much as there are memberships, not their square.
 * Each round's ranks are checkpointed to the shared checkpoint folder (or
   written as a table when the run must be resumable), which cuts the lineage
   and survives the loss of executors.
@@ -47,24 +51,30 @@ class RankGraph:
     """Pages and weighted links prepared once for any number of rounds."""
 
     pages: DataFrame        # id, dangling, heavy; partitioned by id
-    light: DataFrame        # src, dst, share; partitioned by src
+    light: DataFrame        # src, dst, share; partitioned and sorted by src
     heavy: DataFrame        # src, dst, share; spread evenly
     n: int
     partitions: int
+    members: DataFrame | None = None    # id, group, share; partitioned and sorted by id
+    groups: DataFrame | None = None     # id, group; partitioned and sorted by group
 
 
 def prepare_graph(spark: SparkSession, pages: DataFrame, links: DataFrame, distinct_links: bool = False,
                   partitions: int | None = None, closed: bool = False,
-                  links_per_partition: int = 4_000_000) -> RankGraph:
+                  links_per_partition: int = 500_000, groups: DataFrame | None = None) -> RankGraph:
     """Build the rank graph from ``pages(id)`` and ``links(src, dst)``.
 
     Links whose source or target is not a page are dropped, so ranks total T;
     ``closed`` says that there are none.  With ``distinct_links`` a link repeated
-    between two pages counts once.
+    between two pages counts once.  A column ``w`` of ``links`` says how often a link counts.
+
+    The distinct rows of ``groups(id, group)``, whose ids must be pages, link every two
+    members of a group both ways, once more for each group that they share; rows of
+    ``links`` with a negative ``w`` take such repeats back.
     """
     checkpoint_root(spark)
     ids = pages.select("id").distinct()
-    weighted = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    weighted = links.groupBy("src", "dst").agg((F.sum("w") if "w" in links.columns else F.count(F.lit(1))).alias("w"))
     if distinct_links:
         weighted = weighted.withColumn("w", F.lit(1).cast("bigint"))
     if not closed:
@@ -72,26 +82,39 @@ def prepare_graph(spark: SparkSession, pages: DataFrame, links: DataFrame, disti
                     .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
     # Materialized once: every table below derives from it.
     weighted = weighted.checkpoint(eager=True)
-    rows, n_links = weighted.agg(F.count(F.lit(1)), F.coalesce(F.sum("w"), F.lit(0))).first()
-    p = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / links_per_partition))
-    heavy_limit = max(1, math.ceil(n_links / p))
-    out = weighted.groupBy("src").agg(F.sum("w").alias("outdeg")).checkpoint(eager=True)
+    rows = weighted.count()
+    out = weighted.groupBy("src").agg(F.sum("w").alias("outdeg"), F.count(F.lit(1)).alias("targets"))
+    most = max(rows, ids.count())
+    if groups is not None:
+        others = groups.groupBy("group").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0")
+        groups = groups.join(others, "group").checkpoint(eager=True)
+        most = max(most, groups.count())
+        met = groups.groupBy(F.col("id").alias("src")).agg(F.sum("others").alias("outdeg"), F.lit(0).cast("long").alias("targets"))
+        out = out.unionByName(met).groupBy("src").agg(F.sum("outdeg").alias("outdeg"), F.sum("targets").alias("targets"))
+    p = partitions or max(spark.sparkContext.defaultParallelism, math.ceil(most / links_per_partition))
+    heavy_limit = max(1, math.ceil(rows / p))
+    out = out.checkpoint(eager=True)
     shares = (weighted.join(out, "src")
               .select("src", "dst", (F.col("w") / F.col("outdeg")).alias("share"),
-                      (F.col("outdeg") > heavy_limit).alias("is_heavy"))
+                      (F.col("targets") > heavy_limit).alias("is_heavy"))
               .checkpoint(eager=True))
-    with static_plans(spark):
-        page_state = (ids.join(out.select(F.col("src").alias("id"), "outdeg"), "id", "left")
+    with static_plans(spark, p):
+        page_state = (ids.join(out.select(F.col("src").alias("id"), "outdeg", "targets"), "id", "left")
                       .select("id",
                               F.col("outdeg").isNull().alias("dangling"),
-                              F.coalesce(F.col("outdeg") > heavy_limit, F.lit(False)).alias("heavy"))
+                              F.coalesce(F.col("targets") > heavy_limit, F.lit(False)).alias("heavy"))
                       .repartition(p, "id")
                       .checkpoint(eager=True))
         light = (shares.where(~F.col("is_heavy")).drop("is_heavy")
-                 .repartition(p, "src").checkpoint(eager=True))
+                 .repartition(p, "src").sortWithinPartitions("src").checkpoint(eager=True))
         heavy = (shares.where(F.col("is_heavy")).drop("is_heavy")
                  .repartition(p).checkpoint(eager=True))
-    return RankGraph(page_state, light, heavy, page_state.count(), p)
+        members = by_group = None
+        if groups is not None:
+            members = (groups.join(out.select(F.col("src").alias("id"), (1 / F.col("outdeg")).alias("share")), "id")
+                       .select("id", "group", "share").repartition(p, "id").sortWithinPartitions("id").checkpoint(eager=True))
+            by_group = groups.select("id", "group").repartition(p, "group").sortWithinPartitions("group").checkpoint(eager=True)
+    return RankGraph(page_state, light, heavy, page_state.count(), p, members, by_group)
 
 
 def initial_ranks(graph: RankGraph, total: float = 100.0) -> DataFrame:
@@ -108,7 +131,14 @@ def step(graph: RankGraph, ranks: DataFrame, dangling_mass: float,
     heavy_ranks = ranks.where(F.col("heavy")).select(F.col("id").alias("src"), "rank")
     heavy = (graph.heavy.join(F.broadcast(heavy_ranks), "src")
              .select("dst", (F.col("rank") * F.col("share")).alias("c")))
-    received = light.unionByName(heavy).groupBy("dst").agg(F.sum("c").alias("received"))
+    sent = light.unionByName(heavy)
+    if graph.members is not None:
+        given = (graph.members.join(ranks.select("id", "rank"), "id")
+                 .select("group", F.col("id").alias("dst"), (F.col("rank") * F.col("share")).alias("c")))
+        total_given = given.groupBy("group").agg(F.sum("c").alias("c"))
+        sent = (sent.unionByName(graph.groups.join(total_given, "group").select(F.col("id").alias("dst"), "c"))
+                .unionByName(given.select("dst", (-F.col("c")).alias("c"))))
+    received = sent.groupBy("dst").agg(F.sum("c").alias("received"))
     base = (1.0 - damping) * total / n
     spread = damping * dangling_mass / n
     return (ranks.join(received, ranks["id"] == received["dst"], "left")
@@ -135,7 +165,7 @@ def run_pagerank(spark: SparkSession, graph: RankGraph, rounds: int = 10,
 
     Returns ``(ranks(id, rank), rounds_run)``.
     """
-    with static_plans(spark):
+    with static_plans(spark, graph.partitions):
         ranks = initial_ranks(graph, total)
         if graph.n == 0:
             return ranks.select("id", "rank"), 0

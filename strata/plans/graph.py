@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata import graph
 from strata.operators import distances
 from strata.operators.pagerank import RankGraph, initial_ranks, prepare_graph, round_summary, step
-from strata.session import work_dir
+from strata.session import settings, work_dir
 from strata.sinks import path_exists, write_and_read, write_table
 from strata.sources.link_lines import link_rejects, parse_link_lines, sources_with_lines
 from strata.sources.numbered_text import number_lines
@@ -169,16 +169,17 @@ def pagerank_resumable(spark: SparkSession, pages: DataFrame, edges: DataFrame,
         if last is not None:
             done, ranks = last["round"], spark.read.parquet(last["path"])
     computed = 0
-    while done < rounds and (stop_after is None or computed < stop_after):
-        mass, _ = round_summary(ranks)
-        nxt = step(graph_, ranks, mass, damping, total).drop("prev")
-        path = f"{state}/round={done + 1:04d}/attempt={uuid.uuid4().hex}"
-        nxt.write.parquet(path)
-        spark.createDataFrame([(done + 1, path)], "round INT, path STRING") \
-            .write.mode("append").parquet(progress)
-        done += 1
-        computed += 1
-        ranks = spark.read.parquet(path)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(graph_.partitions)}):  # as the links are laid out
+        while done < rounds and (stop_after is None or computed < stop_after):
+            mass, _ = round_summary(ranks)
+            nxt = step(graph_, ranks, mass, damping, total).drop("prev")
+            path = f"{state}/round={done + 1:04d}/attempt={uuid.uuid4().hex}"
+            nxt.write.parquet(path)
+            spark.createDataFrame([(done + 1, path)], "round INT, path STRING") \
+                .write.mode("append").parquet(progress)
+            done += 1
+            computed += 1
+            ranks = spark.read.parquet(path)
     return ranks.select("id", "rank", F.lit(done).cast("int").alias("rounds"))
 
 

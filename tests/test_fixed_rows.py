@@ -57,6 +57,23 @@ def test_coauthor_pagerank_after_one_round(spark):
     assert ranks == pytest.approx({"A": spread + 0.85 * 12.5, "B": spread + 0.85 * 50, "C": spread + 0.85 * 12.5, "D": spread})
 
 
+def test_coauthor_pagerank_makes_no_links_within_publications(spark, monkeypatch):
+    """Made-up publications with many authors; pairs meet in several of them."""
+    lists = [range(0, 60), range(50, 90), range(55, 70), range(0, 3), [90], [90], [5, 91]]
+    pairs = [(f"p{i}", f"a{x:02d}") for i, authors in enumerate(lists) for x in authors]
+    near = {f"a{x:02d}": {f"a{y:02d}" for authors in lists if x in authors for y in authors if y != x} for x in range(92)}
+    ranks = dict.fromkeys(near, 100 / 92)
+    for _ in range(3):
+        lost = sum(r for x, r in ranks.items() if not near[x])
+        ranks = {x: 15 / 92 + 0.85 * (lost / 92 + sum(ranks[y] / len(near[y]) for y in near[x])) for x in near}
+    graphs, prepare = [], bib.prepare_graph
+    monkeypatch.setattr(bib, "prepare_graph", lambda *args, **named: graphs.append(prepare(*args, **named)) or graphs[-1])
+    found = bib.coauthor_pagerank(spark, spark.createDataFrame(pairs, "pubkey STRING, author STRING"), rounds=3)
+    assert {r.author: r.rank for r in found.collect()} == pytest.approx(ranks)
+    links = sum(map(len, near.values()))
+    assert graphs[0].light.count() + graphs[0].heavy.count() < links / 10
+
+
 def test_young_repeat_viewers(spark):
     rows = [(1, 14, (True,)), (1, 14, (True,)), (2, 14, (True,)), (3, 15, (True,)), (3, 15, (True,)),
             (4, 14, (None,)), (4, 14, None), (5, None, (True,)), (5, None, (True,))]
