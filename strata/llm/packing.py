@@ -17,7 +17,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -102,8 +102,8 @@ class DocumentTokenizer:
         self.by_word = all(spec.get(part) == rule for part, rule in WORD_RULES.items())
         self.model = self.tokenizer.model
         self.as_printed = {byte: char for char, byte in printable_bytes().items()}
-        self.words = LazyTable(self._encode, 200_000)
-        self.runs = LazyTable(self._encode_run, 200_000)
+        self.words = LazyTable(self._encode, 60_000)
+        self.runs = LazyTable(self._encode_run, 60_000)
         self.end = np.array([end_id], "<u4").tobytes()
 
     def _encode(self, word: str) -> bytes:
@@ -125,6 +125,25 @@ class DocumentTokenizer:
         return [b"".join(map(self.words.__getitem__, split_words(t))) + self.end for t in texts]
 
 
+def packed_window(ids: pa.Array, tokens: list[bytes], context: int, first: int, rows: int = 256) -> Generator[pa.RecordBatch, None, int]:
+    """Pack documents into sequences numbered from ``first`` on; returns the next free number.
+
+    Pieces come in batches of a few rows, so a window's token ids are not held several times over.
+    """
+    pieces, sizes = pack([len(t) // 4 for t in tokens], context)
+    for at in range(0, len(pieces), rows):
+        some = pieces[at:at + rows]
+        yield pa.RecordBatch.from_pydict({
+            "id": ids.take(pa.array([d for d, *_ in some])),
+            "start": [s for _, s, _, _, _ in some], "length": [n for _, _, n, _, _ in some],
+            "token_ids": pa.array([tokens[d][4 * s:4 * (s + n)] for d, s, n, _, _ in some], pa.binary()),
+            "doc_tokens": [len(tokens[d]) // 4 for d, *_ in some],
+            "sequence_id": [s + first for _, _, _, s, _ in some], "offset": [o for *_, o in some],
+            "sequence_tokens": [sizes[s] for _, _, _, s, _ in some],
+        })
+    return first + len(sizes)
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text",
                    context: int = 4096, end_id: int = 2, window_tokens: int = 2_000_000) -> DataFrame:
     """Cut and pack all documents into sequences of at most ``context`` tokens.
@@ -140,18 +159,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
 
-    def packed(ids: list, tokens: list[bytes], first: int, id_type: pa.DataType) -> tuple[pa.RecordBatch, int]:
-        pieces, sizes = pack([len(t) // 4 for t in tokens], context)
-        columns = {
-            "id": pa.array([ids[d] for d, *_ in pieces], id_type),
-            "start": [s for _, s, _, _, _ in pieces], "length": [n for _, _, n, _, _ in pieces],
-            "token_ids": pa.array([tokens[d][4 * s:4 * (s + n)] for d, s, n, _, _ in pieces], pa.binary()),
-            "doc_tokens": [len(tokens[d]) // 4 for d, *_ in pieces],
-            "sequence_id": [s + first for _, _, _, s, _ in pieces], "offset": [o for *_, o in pieces],
-            "sequence_tokens": [sizes[s] for _, _, _, s, _ in pieces],
-        }
-        return pa.RecordBatch.from_pydict(columns), first + len(sizes)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = DocumentTokenizer(definition.value, end_id)
         sequence = TaskContext.get().partitionId() << 40
@@ -163,11 +170,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
                 tokens.append(found)
                 held += len(found) // 4
                 if held >= window_tokens:
-                    out, sequence = packed(ids, tokens, sequence, id_type)
-                    yield out
+                    sequence = yield from packed_window(pa.array(ids, id_type), tokens, context, sequence)
                     ids, tokens, held = [], [], 0
         if ids:
-            yield packed(ids, tokens, sequence, id_type)[0]
+            yield from packed_window(pa.array(ids, id_type), tokens, context, sequence)
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {id_type}, {PIECES}").withColumnRenamed("id", id_column)

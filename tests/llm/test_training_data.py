@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -126,6 +127,21 @@ def test_packing_keeps_large_ids_and_other_tokenizers_rules(spark):
     assert found == {9007199254740993: [*own.encode("Hello  World").ids, 2], None: [*own.encode("x").ids, 2]}
 
 
+def test_packing_hands_on_a_window_in_small_batches():
+    tokens = [np.full(n, n, "<u4").tobytes() for n in range(1, 901)]
+    batches, window = [], packing.packed_window(pa.array(range(900)), tokens, 1024, 7)
+    while True:
+        try:
+            batches.append(next(window))
+        except StopIteration as end:
+            following = end.value
+            break
+    assert max(batch.num_rows for batch in batches) <= 256 < sum(batch.num_rows for batch in batches)
+    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: (row["id"], row["start"]))
+    assert b"".join(row["token_ids"] for row in rows) == b"".join(tokens)
+    assert {row["sequence_id"] for row in rows} == set(range(7, following))
+
+
 def test_packing_takes_the_cheapest_sequence_with_room():
     pieces, sizes = packing.pack([60, 50, 30, 30, 20, 10], 100)
     assert sizes == [100, 100] and {d: s for d, _, _, s, _ in pieces[:4]} == {0: 0, 1: 1, 2: 1, 3: 0}
