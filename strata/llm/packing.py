@@ -18,6 +18,7 @@ import os
 import re
 from array import array
 from collections.abc import Generator, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from strata.llm.byte_pairs import printable_bytes
-from strata.llm.words import LazyTable, split_words, text_slices
+from strata.llm.words import LazyTable, text_slices
 
-# Printable ASCII and Latin letters, whose classes and lower case need no Unicode tables; "<" may start a special token.
-PLAIN = re.compile(r"[!-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]*")
+# White space and printable ASCII and Latin letters, whose classes and lower case need no Unicode tables; "<" may start a special token.
+BLANK = r" \t\n\r"
+PLAIN = r"!-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+OTHER = re.compile(f"[^{BLANK}{PLAIN}]")
+OTHER_WORD = re.compile(f"(?<![^{BLANK}])([{PLAIN}]*[^{BLANK}{PLAIN}][^{BLANK}]*)")
 # The rules of tokenizers whose tokens don't depend on neighbouring words, and which drop white space and case.
 WORD_RULES = {
     "normalizer": {"type": "Sequence", "normalizers": [
@@ -37,8 +41,9 @@ WORD_RULES = {
         {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
 }
-# How they cut words once these are in lower case: endings, digits, marks, letters.
-RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[!-/:-@\[-`{-~]+|[^!-@\[-`{-~]+")
+# How they cut plain text once it is in lower case: letters, digits, endings, marks.
+RUNS = re.compile(r"[^ \t\n\r!-@\[-`{-~]+|[0-9]|'(?:[stmd]|re|ve|ll)|[!-/:-@\[-`{-~]+")
+RUN_END = "\0"  # stands for the mark that a vocabulary puts at the end of a run; plain text doesn't hold it
 PIECES = ("start long, length long, token_ids binary, doc_tokens long, sequence_id long, "
           "offset long, sequence_tokens long")
 
@@ -84,45 +89,80 @@ def pack(lengths: list[int], context: int) -> tuple[list[tuple[int, int, int, in
     return pieces, sizes
 
 
+def run_ranks(spec: dict) -> dict[bytes, int] | None:
+    """Ids of a tokenizer's tokens by their bytes; None if it has other rules, or if merging the smallest id first isn't what its merges say."""
+    model, as_byte = spec["model"], printable_bytes()
+    vocab, suffix = model["vocab"], model.get("end_of_word_suffix")
+    if (not suffix or any(map(model.get, ("continuing_subword_prefix", "dropout", "byte_fallback")))
+            or any(spec.get(part) != rule for part, rule in WORD_RULES.items())
+            or any(not token["content"].startswith("<") for token in spec.get("added_tokens", []))):
+        return None
+    letters = [char + end for char in as_byte for end in ("", suffix)]
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    ids = [vocab.get(token, -1) for token in merged]
+    first = 1 + max(vocab.get(token, len(vocab)) for token in letters)
+    if ids != list(range(first, first + len(ids))):
+        return None
+    ranks = {}
+    for token in [*letters, *merged]:
+        written = token.removesuffix(suffix)
+        raw = bytes(map(as_byte.__getitem__, written))
+        if RUN_END.encode() not in raw:
+            ranks[raw + RUN_END.encode() * (written != token)] = vocab[token]
+    return ranks
+
+
 class DocumentTokenizer:
     """Token ids of documents.
 
-    Under ``WORD_RULES`` each distinct word is encoded once: words of plain characters
-    are cut into runs here, and each distinct run goes to the tokenizer's model once; all
-    other words go through the whole tokenizer.  Under other rules whole texts do.
+    Under ``WORD_RULES`` plain text is cut into runs here, and a quicker encoder merges
+    these by id; each distinct word with other characters goes through the whole tokenizer
+    once.  Under other rules whole texts do.  Encoders are made when first used, so that one
+    tokenizer can be sent to all workers and serves all tasks of each.
     """
 
     def __init__(self, definition: str, end_id: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        spec = json.loads(definition)
-        self.by_word = all(spec.get(part) == rule for part, rule in WORD_RULES.items())
-        self.model = self.tokenizer.model
-        self.as_printed = {byte: char for char, byte in printable_bytes().items()}
-        self.words = LazyTable(self._encode, 60_000)
-        self.runs = LazyTable(self._encode_run, 60_000)
+        self.definition = definition
+        self.ranks = run_ranks(json.loads(definition))
         self.end = np.array([end_id], "<u4").tobytes()
 
-    def _encode(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word):
-            return b"".join(map(self.runs.__getitem__, RUNS.findall(word.lower())))
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-
-    def _encode_run(self, run: str) -> bytes:
-        if not run.isascii():
-            run = run.encode().decode("latin-1").translate(self.as_printed)
-        return array("I", [token.id for token in self.model.tokenize(run)]).tobytes()
+    @cached_property
+    def whole(self):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def runs(self):
+        from tiktoken import Encoding
+        return Encoding("runs", pat_str=f"[^{RUN_END}]+{RUN_END}", mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def words(self) -> LazyTable:
+        return LazyTable(self._encode, 60_000)
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_plain(self, text: str) -> bytes:
+        runs = RUNS.findall(text.lower())
+        return array("I", self.runs.encode_ordinary(RUN_END.join([*runs, ""]))).tobytes()
+
+    def _encode_text(self, text: str) -> bytes:
+        if not self.ranks:
+            return self._encode(text)
+        if not OTHER.search(text):
+            return self._encode_plain(text)
+        parts = OTHER_WORD.split(text)
+        return b"".join(self.words[part] if i % 2 else self._encode_plain(part) for i, part in enumerate(parts))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, with the end id behind them."""
-        if not self.by_word:
-            return [array("I", self.tokenizer.encode(t or "", add_special_tokens=False).ids).tobytes() + self.end for t in texts]
         self.words.trim()
-        self.runs.trim()
-        return [b"".join(map(self.words.__getitem__, split_words(t))) + self.end for t in texts]
+        return [self._encode_text(text or "") + self.end for text in texts]
 
 
 def packed_window(ids: pa.Array, tokens: list[bytes], context: int, first: int, rows: int = 256) -> Generator[pa.RecordBatch, None, int]:
@@ -156,11 +196,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
     Other columns are ignored.  ``context`` must be a power of two.
     """
     with open(vocabulary, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast(DocumentTokenizer(f.read(), end_id))
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = DocumentTokenizer(definition.value, end_id)
+        tokenizer = shared.value
         sequence = TaskContext.get().partitionId() << 40
         ids, tokens, held, id_type = [], [], 0, None
         for part, texts in text_slices(batches, "text"):

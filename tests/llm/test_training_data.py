@@ -127,6 +127,24 @@ def test_packing_keeps_large_ids_and_other_tokenizers_rules(spark):
     assert found == {9007199254740993: [*own.encode("Hello  World").ids, 2], None: [*own.encode("x").ids, 2]}
 
 
+def test_packing_encodes_plain_text_without_the_whole_tokenizer():
+    """The slow tokenizer is only needed for words with other characters, and both give the library's ids."""
+    path = byte_pairs.vocabulary_path("word_bpe_49k.json")
+    draw, own = random.Random(3), Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        tokenizer = packing.DocumentTokenizer(f.read(), 2)
+
+    def check(texts):
+        for text, found in zip(texts, tokenizer.encode(texts)):
+            assert np.frombuffer(found, "<u4").tolist() == [*own.encode(text, add_special_tokens=False).ids, 2]
+
+    check(["", " \n", "It's THE cat's, isn't it?\r\n\tWe'll see 2024...", "Schön ÀÉ" * 50, "a" * 3000])
+    check(["".join(draw.choices("etaoinshrldu TEé'.,0\n", k=draw.choice([3, 9, 40]))) for _ in range(2000)])
+    assert "whole" not in vars(tokenizer)
+    check(["a <|endoftext|> b", "x<y e\u0301t\u00e9\u00a0z \0a 中文 the cat", "İstanbul"])
+    check(["".join(draw.choices("abc é<中\0\u0301\u2003'.\n", k=draw.choice([3, 9, 40]))) for _ in range(2000)])
+
+
 def test_packing_hands_on_a_window_in_small_batches():
     tokens = [np.full(n, n, "<u4").tobytes() for n in range(1, 901)]
     batches, window = [], packing.packed_window(pa.array(range(900)), tokens, 1024, 7)
