@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import WordTable, by_slices, slices, split_words, strings, struct_of
+from strata.llm.words import WordTable, by_slices, split_words, struct_of, text_slices
 
 # What a character may stand for when it is used in place of a letter.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -172,19 +172,48 @@ def letter_counts(words: Counter) -> pd.DataFrame:
 
 def count_letters(docs: DataFrame) -> dict[str, float]:
     """Letter trigrams of all texts in column ``text``; their number is bounded by the Latin letters."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch.text.tolist()
-            for a, b in slices(texts, 1_000_000):
-                words: Counter = Counter()
-                for text in texts[a:b]:
-                    words.update(split_words(text))
-                yield letter_counts(words)
-
-    counted = docs.select("text").mapInPandas(run, "gram long, n double").groupBy("gram").agg(F.sum("n").alias("n"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, size = Counter(), 0
+        for _, texts in text_slices(batches, "text"):
+            for text in texts:
+                words.update(split_words(text))
+                size += len(text or "")
+            if size >= 1_000_000:
+                yield pa.RecordBatch.from_pandas(letter_counts(words), preserve_index=False)
+                words, size = Counter(), 0
+        if words:
+            yield pa.RecordBatch.from_pandas(letter_counts(words), preserve_index=False)
+
+    counted = docs.select("text").mapInArrow(run, "gram long, n double").groupBy("gram").agg(F.sum("n").alias("n"))
     return {"".join(chr(r["gram"] >> k & 0x1FFFFF) for k in (42, 21, 0)): r["n"] for r in counted.collect()}
 
 
+def stem_counts(batches: Iterator[pa.RecordBatch], letters: dict[str, float], most: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """How many toxic and clean texts hold each stem; the empty stem counts all texts.
+
+    Counts are handed on in parts, whenever there are more than ``most`` of them, so a stem may come several times.
+    """
+    restorer = Restorer(letters)
+    table = WordTable(lambda words: [EDGE.join(stems(restorer.word(w))) for w in words])
+
+    def part() -> pa.RecordBatch:
+        found = list(counts[0] | counts[1])
+        return pa.RecordBatch.from_pydict({"stem": pa.array(found, pa.string()), "toxic": pa.array([counts[1][s] for s in found], pa.int64()),
+                                           "clean": pa.array([counts[0][s] for s in found], pa.int64())})
+
+    counts = Counter(), Counter()
+    for rows, texts in text_slices(batches, "text"):
+        for text, toxic in zip(texts, rows.column("toxic").to_pylist()):
+            words = list(set(split_words(restorer.text(text))))
+            table.learn([words])
+            counts[toxic].update({"", *EDGE.join(map(table.__getitem__, words)).split(EDGE)})
+            if len(counts[0]) + len(counts[1]) > most:
+                yield part()
+                counts = Counter(), Counter()
+    if counts[0] or counts[1]:
+        yield part()
+
+
 def features(evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
     """What the score depends on: the evidence, its density, and the length of the text."""
     return np.stack([np.ones(len(words)), np.log1p(evidence), np.log1p(100 * evidence / (words + 20)), np.log1p(words)], 1)
@@ -216,24 +245,9 @@ def train(docs: DataFrame, labels: DataFrame, text_column: str = "text", id_colu
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1e6 * share))
     spelled = texts.sparkSession.sparkContext.broadcast(letters)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restorer = Restorer(spelled.value)
-        table = WordTable(lambda words: [stems(restorer.word(w)) for w in words])
-        counts = (Counter({"": 0}), Counter({"": 0}))
-        for batch in batches:
-            for text, toxic in zip(batch.text, batch.toxic):
-                words = set(split_words(restorer.text(text)))
-                table.learn([list(words)])
-                counts[toxic].update({"", *(s for w in words for s in table[w])})
-        toxic = counts[1]
-        stem = list(toxic | counts[0])
-        for i in range(0, len(stem), 100_000):
-            part = stem[i:i + 100_000]
-            yield pd.DataFrame({"stem": strings(part), "toxic": [toxic[s] for s in part], "clean": [counts[0][s] for s in part]})
-
     sample = texts.join(F.broadcast(chosen), "id").select("text", "toxic")
-    found = sample.mapInPandas(
-        run, "stem string, toxic long, clean long").groupBy("stem").agg(
+    found = sample.mapInArrow(
+        lambda batches: stem_counts(batches, spelled.value), "stem string, toxic long, clean long").groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     rows = found.where((F.col("stem") == "") | (F.col("toxic") >= 3) & (F.col("toxic") > 2 * F.col("clean"))).collect()
     toxic, clean = next(((r["toxic"], r["clean"]) for r in rows if r["stem"] == ""), (0, 0))

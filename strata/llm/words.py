@@ -68,18 +68,6 @@ class LazyTable(dict):
             self.clear()
 
 
-def slices(texts: list, characters: int = 250_000) -> Iterable[tuple[int, int]]:
-    """Ranges of a batch that hold about ``characters`` each, so that work space stays bounded."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= characters:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def text_ranges(texts: pa.Array, size: int = 250_000) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of an Arrow array whose texts take about ``size`` bytes; one long text stays whole."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))

@@ -84,6 +84,26 @@ def test_toxicity_sees_through_spelling(spark):
     assert restored[0] == "the blockhead sat" and restored[2] is None
 
 
+def test_stems_are_counted_in_parts_of_bounded_size():
+    """However many different words the texts of a task hold, only so many counts are kept at a time."""
+    texts = [f"common word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)] + [None]
+    rows = pa.RecordBatch.from_pydict({"text": texts, "toxic": pa.array([i % 3 == 0 for i in range(601)]).cast(pa.int32())})
+    letters = {"  c": 1.0}
+    parts = list(toxicity.stem_counts(iter([rows]), letters, most=100))
+    whole = list(toxicity.stem_counts(iter([rows]), letters))
+    assert len(whole) == 1 and max(part.num_rows for part in parts) < 120
+
+    def summed(batches):
+        sums = {}
+        for row in pa.Table.from_batches(batches).to_pylist():
+            toxic, clean = sums.get(row["stem"], (0, 0))
+            sums[row["stem"]] = toxic + row["toxic"], clean + row["clean"]
+        return sums
+
+    assert summed(parts) == summed(whole)
+    assert summed(whole)[""] == (201, 400) and summed(whole)["common$"] == (200, 400)
+
+
 def test_texts_that_count_as_toxic_leave_the_corpus(spark, scratch, monkeypatch):
     rows = spark.createDataFrame([(i, "x", i / 10) for i in range(10)], "doc_id long, text string, score double")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
